@@ -46,7 +46,12 @@ def create_tables(spark: SparkSession, fact_table: str, log_table: str, location
         f"CREATE TABLE IF NOT EXISTS {fact_table} ({fact_cols}, `{PARTITION}` string) "
         f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION {_quote(root + '/fact')}"
     )
-    spark.sql(f"ALTER TABLE {fact_table} RECOVER PARTITIONS")
+    try:
+        spark.sql(f"ALTER TABLE {fact_table} RECOVER PARTITIONS")
+    except Exception as exc:
+        # A new location has no files yet, hence no partitions to register.
+        if "does not exist" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {log_table} ({_ddl(LOG_SCHEMA)}) USING parquet LOCATION {_quote(root + '/log')}"
     )
@@ -62,16 +67,20 @@ def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.table(wh.log_table).select(*LOG_COLUMNS)
 
 
+def _for_write(rows: DataFrame) -> DataFrame:
+    # Group each file's rows into few output files; adaptive execution splits a
+    # very large file over several tasks and merges small ones.
+    return rows.select(*FACT_STORED_COLUMNS).hint("rebalance", PARTITION)
+
+
 def append_fact(rows: DataFrame, wh: Warehouse) -> None:
     """Appends fact rows (27 columns, any order)."""
-    rows.select(*FACT_STORED_COLUMNS).write.insertInto(wh.fact_table)
+    _for_write(rows).write.insertInto(wh.fact_table)
 
 
 def replace_fact_files(rows: DataFrame, wh: Warehouse) -> None:
     """Replaces the partitions of the files present in ``rows``; other files are untouched."""
-    rows.select(*FACT_STORED_COLUMNS).write.option("partitionOverwriteMode", "dynamic").insertInto(
-        wh.fact_table, overwrite=True
-    )
+    _for_write(rows).write.option("partitionOverwriteMode", "dynamic").insertInto(wh.fact_table, overwrite=True)
 
 
 def empty_fact_file(spark: SparkSession, wh: Warehouse, source_file: str) -> None:
