@@ -9,6 +9,7 @@ append-only table.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,28 @@ def append_fact(rows: DataFrame, wh: Warehouse) -> None:
     _for_write(rows).write.insertInto(wh.fact_table)
 
 
+@contextmanager
+def _dynamic_overwrite(spark: SparkSession):
+    """Partition overwrite mode set to dynamic for the duration of one insert, then restored.
+
+    A catalog insert takes the mode from the session, not from writer options.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def replace_fact_files(rows: DataFrame, wh: Warehouse) -> None:
     """Replaces the partitions of the files present in ``rows``; other files are untouched."""
-    _for_write(rows).write.option("partitionOverwriteMode", "dynamic").insertInto(wh.fact_table, overwrite=True)
+    with _dynamic_overwrite(rows.sparkSession):
+        _for_write(rows).write.insertInto(wh.fact_table, overwrite=True)
 
 
 def empty_fact_file(spark: SparkSession, wh: Warehouse, source_file: str) -> None:
