@@ -62,7 +62,7 @@ def _single_task_positions(
     df: DataFrame, key: str, descending: bool, tiebreak: tuple[Column, ...], weight: str | None
 ) -> DataFrame:
     """The same columns as :func:`ordered_positions`, from one window; only for inputs of checked size."""
-    w_val = F.col(weight) if weight else F.lit(0)
+    w_val = F.coalesce(F.col(weight), F.lit(0)) if weight else F.lit(0)
     order = Window.orderBy(_order(key, descending), *tiebreak)
     everything = Window.partitionBy(F.lit(1))
     return df.select(
@@ -96,7 +96,7 @@ def ordered_positions(
         return _single_task_positions(df, key, descending, tiebreak, weight)
     nb = _bucket_count(df, buckets)
     bucketed, _ = _with_bucket(df, key, descending, nb)
-    w_val = F.col(weight) if weight else F.lit(0)
+    w_val = F.coalesce(F.col(weight), F.lit(0)) if weight else F.lit(0)
     in_bucket = Window.partitionBy(_BUCKET).orderBy(_order(key, descending), *tiebreak)
     by_key = Window.partitionBy(_BUCKET).orderBy(_order(key, descending))
     running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)

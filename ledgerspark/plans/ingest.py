@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import cleaning, headers
@@ -49,6 +49,11 @@ def pending_files(files: DataFrame, fact: DataFrame) -> DataFrame:
     return files.join(loaded, "source_file", "left_anti")
 
 
+def log_message(message: Column) -> Column:
+    """A run-log error message, cut to the width the log stores."""
+    return F.substring(message, 1, ERROR_MESSAGE_WIDTH)
+
+
 def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -155,7 +160,7 @@ def load_files(
         rows_clean.alias("rows_clean"),
         (rows_raw - rows_clean).alias("rows_rejected"),
         status.alias("status"),
-        F.substring(message, 1, ERROR_MESSAGE_WIDTH).alias("error_message"),
+        log_message(message).alias("error_message"),
     ).checkpoint(eager=True)
     wh_tables.append_log(log_rows, wh)
     return (
