@@ -44,51 +44,110 @@ REASON_RULE = "rule"
 DROP_UNKNOWN_PRODUCT = " - Unknown Product"
 
 
+_RAW = "_raw"
+
+
 def _non_negative_int(col: Column) -> Column:
     return F.abs(col.cast("long")).try_cast("int")
 
 
-def tag_drop_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
-    """One row per distinct raw row of each file, with its copy count, typed values and first failure.
+def _reject(df: DataFrame, failed: Column, reason: str) -> DataFrame:
+    """Records ``reason`` on rows that fail here and have not failed an earlier step."""
+    return df.withColumn("reason", F.coalesce(F.col("reason"), F.when(failed, F.lit(reason))))
+
+
+def dedupe_rows(raw: DataFrame) -> DataFrame:
+    """One row per distinct raw row of each file, with ``copies``, the raw strings kept in ``_raw``, and no reason yet.
 
-    ``raw`` holds the 24 raw string columns and ``source_file``. The result has
-    the raw strings, ``copies``, every clean fact column (prefixed by nothing;
-    the raw strings keep their names under ``raw_``), and ``reason``: null for a
-    row that survives, else ``bad_date``, ``bad_price`` or ``rule``.
+    Rows count as equal when all 24 strings and the file agree (nulls equal);
+    partial aggregation collapses repeats before the shuffle.
     """
     keys = [*RAW_COLUMNS, "source_file"]
-    distinct = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-
-    price_text = strip_price_prefix(F.col("unit_price"), price_prefixes)
-    txn_date = parse_drop_date(F.col("date"))
-    typed = {
-        "txn_date": txn_date,
-        "month": parse_int(F.col("month")),
-        "year": parse_int(F.col("year")),
-        "yearmonth": F.date_format(txn_date, "yyyy-MM"),
-        "region": title_case(F.col("region")),
-        "product_name": F.coalesce(
-            F.col("product_name"), unknown_product(F.col("product_category"), DROP_UNKNOWN_PRODUCT)
-        ),
-        "units_sold": _non_negative_int(parse_int(F.col("units_sold"))),
-        "return_flag": parse_flag(F.col("return_flag")),
-        "unit_price": parse_decimal(price_text),
-        **{c: parse_decimal(F.col(c)) for c in DECIMAL_COLUMNS if c != "unit_price"},
-    }
-    price_ok = is_plain_decimal(price_text)
-    price = typed["unit_price"]
-    discount = typed["discount_pct"]
-    rules_ok = F.coalesce(
-        (price > 0) & (discount >= 0) & (discount <= 100) & typed["units_sold"].isNotNull(), F.lit(False)
+    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).select(
+        *keys,
+        "copies",
+        F.struct(*RAW_COLUMNS).alias(_RAW),
+        F.lit(None).cast("string").alias("reason"),
     )
-    reason = (
-        F.when(txn_date.isNull(), F.lit(REASON_BAD_DATE))
-        .when(~price_ok, F.lit(REASON_BAD_PRICE))
-        .when(~rules_ok, F.lit(REASON_RULE))
+
+
+def parse_txn_date(df: DataFrame, fmt: str = "dd-MM-yyyy") -> DataFrame:
+    """Adds ``txn_date`` from the raw ``date``; a missing or impossible date is a ``bad_date``."""
+    out = df.withColumn("txn_date", parse_drop_date(F.col("date"), fmt))
+    return _reject(out, F.col("txn_date").isNull(), REASON_BAD_DATE)
+
+
+def add_yearmonth(df: DataFrame) -> DataFrame:
+    """Adds ``yearmonth`` (``yyyy-MM``) of the sale date."""
+    return df.withColumn("yearmonth", F.date_format("txn_date", "yyyy-MM"))
+
+
+def normalize_region(df: DataFrame) -> DataFrame:
+    """Title-cases ``region`` word by word; spaces and unknown names stay as they are."""
+    return df.withColumn("region", title_case(F.col("region")))
+
+
+def parse_price(df: DataFrame, prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
+    """Types ``unit_price`` after one leading currency prefix; anything but a plain decimal is a ``bad_price``."""
+    text = strip_price_prefix(F.col("unit_price"), prefixes)
+    out = df.withColumn("_price_ok", is_plain_decimal(text)).withColumn("unit_price", parse_decimal(text))
+    return _reject(out, ~F.col("_price_ok"), REASON_BAD_PRICE).drop("_price_ok")
+
+
+def fill_product_name(df: DataFrame, suffix: str = DROP_UNKNOWN_PRODUCT) -> DataFrame:
+    """A missing product name becomes ``<category><suffix>``; without a category it stays null."""
+    return df.withColumn("product_name", F.coalesce(F.col("product_name"), unknown_product(F.col("product_category"), suffix)))
+
+
+def cast_measures(df: DataFrame) -> DataFrame:
+    """Types the integer, money, percent and flag columns; text that does not parse becomes null."""
+    typed = {c: parse_int(F.col(c)) for c in ("month", "year", "units_sold")}
+    typed.update({c: parse_decimal(F.col(c)) for c in DECIMAL_COLUMNS if c != "unit_price"})
+    typed["return_flag"] = parse_flag(F.col("return_flag"))
+    return df.withColumns(typed)
+
+
+def repair_units(df: DataFrame) -> DataFrame:
+    """Negative unit counts become positive; the stored amounts are not recomputed."""
+    return df.withColumn("units_sold", _non_negative_int(F.col("units_sold")))
+
+
+def apply_business_rules(df: DataFrame) -> DataFrame:
+    """``unit_price > 0``, ``0 <= discount_pct <= 100`` and a unit count; other rows are a ``rule`` failure."""
+    price, discount = F.col("unit_price"), F.col("discount_pct")
+    ok = F.coalesce((price > 0) & (discount >= 0) & (discount <= 100) & F.col("units_sold").isNotNull(), F.lit(False))
+    return _reject(df, ~ok, REASON_RULE)
+
+
+def add_lineage(df: DataFrame, loaded_at) -> DataFrame:
+    """Adds the load time, one value for every row of a load (the caller supplies the clock)."""
+    return df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+
+
+def project_fact(df: DataFrame) -> DataFrame:
+    """The fact columns in table order (with ``loaded_at`` when lineage was added)."""
+    cols = CLEAN_COLUMNS + (("loaded_at",) if "loaded_at" in df.columns else ())
+    return df.select(*cols)
+
+
+def tag_drop_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
+    """Distinct raw rows of each file, typed, with ``copies``, the raw strings (``_raw``) and the first failure.
+
+    ``raw`` holds the 24 raw string columns and ``source_file``. ``reason`` is
+    null for a row that survives, else ``bad_date``, ``bad_price`` or ``rule``.
+    """
+    return (
+        raw.transform(dedupe_rows)
+        .transform(parse_txn_date)
+        .transform(add_yearmonth)
+        .transform(normalize_region)
+        .transform(parse_price, price_prefixes)
+        .transform(fill_product_name)
+        .transform(cast_measures)
+        .transform(repair_units)
+        .transform(apply_business_rules)
+        .select(*CLEAN_COLUMNS, "copies", _RAW, "reason")
     )
-    raw_cols = [F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS]
-    fact_cols = [typed[c].alias(c) if c in typed else F.col(c) for c in CLEAN_COLUMNS]
-    return distinct.select(*raw_cols, *fact_cols, "copies", reason.alias("reason"))
 
 
 def clean_sales_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
@@ -99,7 +158,12 @@ def clean_sales_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs."
 
 def clean_rows_of(tagged: DataFrame) -> DataFrame:
     """The surviving typed rows of :func:`tag_drop_rows` output, in fact column order (no load time)."""
-    return tagged.filter(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
+    return tagged.filter(F.col("reason").isNull()).transform(project_fact)
+
+
+def clean_sales(raw: DataFrame, loaded_at, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
+    """The whole transform of a load: clean rows with the load time, as fact rows."""
+    return clean_sales_rows(raw, price_prefixes=price_prefixes).transform(add_lineage, loaded_at).transform(project_fact)
 
 
 def quality_report_of(tagged: DataFrame) -> DataFrame:
@@ -145,7 +209,7 @@ def rejected_rows_of(tagged: DataFrame) -> DataFrame:
         F.when(F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(F.array().cast("array<string>")),
     )
     return tagged.select(
-        *[F.col(f"raw_{c}").alias(c) for c in RAW_COLUMNS],
+        *[F.col(f"{_RAW}.{c}").alias(c) for c in RAW_COLUMNS],
         "source_file",
         F.explode(reasons).alias("reason"),
     )

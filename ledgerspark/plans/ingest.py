@@ -71,7 +71,7 @@ def _write_clean(
     spark: SparkSession, wh: Warehouse, drops: DataFrame, names: DataFrame, loaded_at: dt.datetime, force: bool
 ) -> None:
     raw = drops.join(names, "source_file", "left_semi")
-    rows = cleaning.clean_sales_rows(raw).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    rows = cleaning.clean_sales(raw, loaded_at)
     if force:
         wh_tables.replace_fact_files(rows, wh)
     else:
