@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import round_ratio
-from ledgerspark.operators.ranking import ordered_positions, rank_by_value, top_k_per_group
+from ledgerspark.operators.ranking import ordered_positions, rank_by_values, top_k_per_group
 
 
 def _with_customer(view: DataFrame) -> DataFrame:
@@ -108,14 +108,13 @@ def customer_rfm_segments(summary: DataFrame, view: DataFrame) -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
     )
-    scored = base
-    for measure, descending, score in (
-        ("recency_days", True, "r_score"),
-        ("frequency", False, "f_score"),
-        ("monetary", False, "m_score"),
-    ):
-        scored = rank_by_value(scored, measure, descending=descending, out="_r")
-        scored = scored.withColumn(score, _quintile("_r")).drop("_r", "_rows")
+    scored = rank_by_values(
+        base,
+        [("recency_days", True, "_rr"), ("frequency", False, "_fr"), ("monetary", False, "_mr")],
+    )
+    scored = scored.select(
+        *base.columns, _quintile("_rr").alias("r_score"), _quintile("_fr").alias("f_score"), _quintile("_mr").alias("m_score")
+    )
     return scored.select(
         "customer_id",
         "recency_days",

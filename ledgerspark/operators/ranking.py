@@ -183,3 +183,32 @@ def top_k_per_group(
     )
     final = Window.partitionBy(*group_cols).orderBy(order)
     return candidates.withColumn(out, F.rank().over(final)).filter(F.col(out) <= k)
+
+
+def rank_by_values(
+    df: DataFrame,
+    specs: list[tuple[str, bool, str]],
+    *,
+    single_task_values: int = 100_000,
+) -> DataFrame:
+    """Adds one rank column per ``(key, descending, out)`` spec, plus ``_rows`` (all rows).
+
+    Each rank is 1 + the number of rows whose key comes strictly earlier
+    (nulls last). The distinct values of every key are counted in one pass;
+    a key with at most ``single_task_values`` distinct values is ranked on its
+    histogram in one window and broadcast back, a larger one through
+    :func:`ordered_positions` buckets and a shuffle join.
+    """
+    sizes = df.agg(*[F.count_distinct(key).alias(key) for key, _, _ in specs], F.count(F.lit(1)).alias("_n")).first()
+    out = df
+    for key, descending, name in specs:
+        hist = df.groupBy(key).agg(F.count(F.lit(1)).alias("_count"))
+        if sizes[key] + 1 <= single_task_values:
+            ranked = _single_task_positions(hist, key, descending, (), "_count")
+        else:
+            ranked = ordered_positions(hist, key, descending=descending, weight="_count", single_task_rows=0)
+        table = ranked.select(F.col(key).alias("_rk_key"), (F.col("_cum") - F.col("_count") + F.lit(1)).alias(name))
+        if sizes[key] + 1 <= single_task_values:
+            table = F.broadcast(table)
+        out = out.join(table, F.col(key).eqNullSafe(F.col("_rk_key")), "inner").drop("_rk_key")
+    return out.withColumn("_rows", F.lit(sizes["_n"]).cast("long"))

@@ -183,3 +183,29 @@ def reload_drops_forced(
 ) -> DataFrame:
     """Forced reprocess of every listed file, replacing each successful file's fact rows."""
     return load_files(spark, wh, files, drops, force=True, now=now)
+
+
+def ingest_folder(
+    spark: SparkSession,
+    wh: Warehouse,
+    folder: str,
+    *,
+    pattern: str = "*.csv",
+    force: bool = False,
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """Loads the CSV drop files landed in ``folder``: discovers them, reads each header, reads rows by name, loads.
+
+    Files without bytes have no header and fail the check like any file that
+    lacks a column.
+    """
+    from ledgerspark.sources import drops as drop_files
+
+    listed = drop_files.list_drops(spark, folder, pattern)
+    paths = [r.path for r in listed.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], "source_file string, status string, rows_raw long, rows_clean long, rows_rejected long, error_message string")
+    found = drop_files.read_headers(spark, paths)
+    manifest = listed.join(found.select("path", "header"), "path", "left").select("source_file", "path", "header")
+    rows = drop_files.read_drops(spark, manifest.filter(F.col("header").isNotNull()).select("path", "header"))
+    return load_files(spark, wh, manifest.select("source_file", "header"), rows, force=force, now=now)

@@ -22,7 +22,11 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIV
 
 
 def list_drops(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Files in ``folder`` matching ``pattern``: path, base name, size and modification time, in name order."""
+    """Files in ``folder`` matching ``pattern``: path, base name, size and modification time, in name order.
+
+    Spark's file sources skip files without bytes, so an empty drop does not
+    appear here; the landing manifest (``drop_files``) is what records it.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)

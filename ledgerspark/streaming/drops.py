@@ -97,11 +97,11 @@ def load_batch(
 ) -> None:
     """Loads the files of one micro-batch of arrival notices; safe to replay."""
     logged = wh_tables.read_log(spark, wh).select("source_file")
-    todo = arrivals.join(logged, "source_file", "left_anti").checkpoint(eager=True)
+    todo = arrivals.join(logged, "source_file", "left_anti")
     report = ingest.load_files(spark, wh, todo, drops, force=False)
     if alerts_path:
         log_rows = wh_tables.read_log(spark, wh).join(report.select("source_file"), "source_file", "left_semi")
-        _append_new_alerts(spark, alerts_from_log(log_rows, todo), alerts_path)
+        _append_new_alerts(spark, alerts_from_log(log_rows, arrivals), alerts_path)
 
 
 def start_drop_ingest(

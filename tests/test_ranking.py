@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.ranking import ordered_positions, rank_by_value, top_k_per_group
+from ledgerspark.operators.ranking import ordered_positions, rank_by_value, rank_by_values, top_k_per_group
 
 
 def _values(spark, n=400, seed=7):
@@ -58,3 +58,14 @@ def test_top_k_per_group_matches_full_rank(spark):
         if rank <= 10:
             want[(g, i)] = rank
     assert got == want
+
+
+def test_rank_by_values_bucketed_matches_brute_force(spark):
+    rows, df = _values(spark, n=300, seed=13)
+    df = df.withColumn("w", F.col("v") * -1)
+    got = rank_by_values(df, [("v", False, "rv"), ("w", True, "rw")], single_task_values=0)
+    got = {r.id: (r.rv, r.rw, r._rows) for r in got.collect()}
+    for i, v in rows:
+        smaller = sum(1 for _, x in rows if x is not None and (v is None or x < v))
+        # w = -v ranked descending puts the same rows first as v ascending.
+        assert got[i] == (1 + smaller, 1 + smaller, len(rows))
