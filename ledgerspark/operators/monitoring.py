@@ -7,7 +7,7 @@ since the previous attempt) is a single window over log rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import round_ratio
@@ -128,3 +128,37 @@ def file_arrival_lateness(files: DataFrame, *, late_after_days: int = LATE_AFTER
         days.alias("days_after_month_end"),
         (days > F.lit(late_after_days)).alias("late"),
     )
+
+
+def feed_quality_trend(files: DataFrame, quality: DataFrame) -> DataFrame:
+    """Per feed and landing month: files, header failures, raw and clean rows, and the reject mix.
+
+    ``files`` is the landing manifest (``drop_files``); ``quality`` is the
+    per-file dry-run report (:func:`ledgerspark.operators.cleaning.drop_quality_report`).
+    Files without rows count with zeros.
+    """
+    from ledgerspark.operators.headers import check_headers
+
+    checked = check_headers(files.select("source_file", "header")).select("source_file", "passed")
+    j = (
+        files.select("source_file", "feed_id", F.date_format("landed_at", "yyyy-MM").alias("landed_month"))
+        .join(checked, "source_file", "left")
+        .join(quality, "source_file", "left")
+    )
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    g = j.groupBy("feed_id", "landed_month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(~F.col("passed")).alias("header_failures"),
+        F.sum(z("rows_raw")).cast("long").alias("rows_raw"),
+        F.sum(z("rows_clean")).cast("long").alias("rows_clean"),
+        F.sum(z("duplicates_removed")).cast("long").alias("duplicates"),
+        F.sum(z("bad_dates_dropped")).cast("long").alias("bad_dates"),
+        F.sum(z("corrupt_prices_dropped")).cast("long").alias("bad_prices"),
+        F.sum(z("rule_violations_dropped")).cast("long").alias("rule_violations"),
+    )
+    return g.withColumn(
+        "rejection_pct", round_ratio(F.col("rows_raw") - F.col("rows_clean"), F.col("rows_raw"), 2, times=100)
+    )

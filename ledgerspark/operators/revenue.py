@@ -410,3 +410,69 @@ def revenue_cube(view: DataFrame) -> DataFrame:
         "profit",
         "transactions",
     )
+
+
+def salesperson_tenure_revenue(view: DataFrame, roster: DataFrame, *, max_roster_rows: int = 1_000_000) -> DataFrame:
+    """Revenue by whole years since hire: how much experienced and new salespeople sell.
+
+    Sales join the roster on ``salesperson_id`` (ids the roster lacks are left
+    out). Tenure counts calendar months from the hire month to the sale month;
+    a sale dated before the hire month gets a negative tenure year, which
+    flags roster or drop errors. ``sold_after_leaving`` counts lines dated
+    after the salesperson's leaving date.
+    """
+    people = bounded_broadcast(roster.select("salesperson_id", "hired_on", "left_on"), max_roster_rows)
+    j = view.join(people, "salesperson_id")
+    months = (F.year("txn_date") * 12 + F.month("txn_date")) - (F.year("hired_on") * 12 + F.month("hired_on"))
+    tenure = F.floor(months / F.lit(12)).cast("int")
+    g = j.groupBy(tenure.alias("tenure_years")).agg(
+        F.count_distinct("salesperson_id").alias("salespeople"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("net_revenue").alias("revenue"),
+        F.count_if(F.col("txn_date") > F.col("left_on")).alias("sold_after_leaving"),
+    )
+    return g.select(
+        "tenure_years",
+        "salespeople",
+        "lines",
+        "revenue",
+        round_ratio(F.col("revenue"), F.col("salespeople"), 2).alias("revenue_per_salesperson"),
+        "sold_after_leaving",
+    )
+
+
+def target_attainment_streaks(performance: DataFrame) -> DataFrame:
+    """Per salesperson, the longest run of consecutive calendar months On Target.
+
+    Reads :func:`ledgerspark.operators.views.salesperson_performance` rows. A
+    salesperson-month is On Target when every row of it is; a missing month or
+    a month below target ends a run. Ties keep the earliest run.
+    """
+    index = F.substring("yearmonth", 1, 4).cast("int") * F.lit(12) + F.substring("yearmonth", 6, 2).cast("int")
+    months = (
+        performance.filter(F.col("salesperson_id").isNotNull() & F.col("yearmonth").isNotNull())
+        .groupBy("salesperson_id", "yearmonth")
+        .agg(F.bool_and(F.col("performance_band") == F.lit("On Target")).alias("_on"))
+        .withColumn("_m", index)
+    )
+    # One row per salesperson and month: each window partition is bounded by the calendar.
+    on = months.filter("_on").withColumn(
+        "_island", F.col("_m") - F.row_number().over(Window.partitionBy("salesperson_id").orderBy("_m"))
+    )
+    runs = on.groupBy("salesperson_id", "_island").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("yearmonth").alias("_start"), F.max("yearmonth").alias("_end")
+    )
+    best = runs.groupBy("salesperson_id").agg(
+        F.max_by(F.struct("_len", "_start", "_end"), F.struct(F.col("_len"), -F.col("_island"))).alias("_best")
+    )
+    totals = months.groupBy("salesperson_id").agg(
+        F.count(F.lit(1)).alias("months"), F.count_if("_on").alias("on_target_months")
+    )
+    return totals.join(best, "salesperson_id", "left").select(
+        "salesperson_id",
+        "months",
+        "on_target_months",
+        F.coalesce(F.col("_best._len"), F.lit(0)).cast("long").alias("longest_streak"),
+        F.col("_best._start").alias("streak_start"),
+        F.col("_best._end").alias("streak_end"),
+    )

@@ -306,3 +306,20 @@ def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return risk.return_risk_model(_view(spark, folder))
+
+
+# Further reports on salespeople and feeds.
+
+
+def salesperson_tenure_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.salesperson_tenure_revenue(_view(spark, folder), tables.salespeople(spark, folder))
+
+
+def target_attainment_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.target_attainment_streaks(views.salesperson_performance(_view(spark, folder)))
+
+
+def feed_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.feed_quality_trend(
+        tables.drop_files(spark, folder), cleaning.drop_quality_report(tables.sales_drops(spark, folder))
+    )

@@ -63,6 +63,9 @@ REPORTS = [
     "log_fact_reconciliation",
     "roster_mismatches",
     "catalogue_mismatches",
+    "salesperson_tenure_revenue",
+    "target_attainment_streaks",
+    "feed_quality_trend",
 ]
 
 # Reports whose registered job has a different output shape than the pure plan.
