@@ -198,21 +198,39 @@ def drop_quality_report(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("R
     return quality_report_of(tag_drop_rows(raw, price_prefixes=price_prefixes))
 
 
-def rejected_rows_of(tagged: DataFrame) -> DataFrame:
+DUPLICATE_CHUNK = 100_000
+
+
+def rejected_rows_of(tagged: DataFrame, *, chunk: int = DUPLICATE_CHUNK) -> DataFrame:
     """Every raw row that cleaning drops, with its 24 raw strings, file and first-failure reason.
 
     Of a set of equal rows, all copies but one are ``duplicate``; the kept copy
-    appears too when it fails a later check.
+    appears too when it fails a later check. Extra copies are expanded in two
+    steps: a row with ``c`` extra copies first becomes ``ceil(c / chunk)`` chunk
+    rows, which a shuffle spreads over the cluster, and each chunk then
+    expands to at most ``chunk`` rows, so no task builds more than one chunk
+    however often a row repeats.
     """
-    reasons = F.concat(
-        F.array_repeat(F.lit(REASON_DUPLICATE), (F.col("copies") - 1).cast("int")),
-        F.when(F.col("reason").isNotNull(), F.array(F.col("reason"))).otherwise(F.array().cast("array<string>")),
+    raw_cols = [F.col(f"{_RAW}.{c}").alias(c) for c in RAW_COLUMNS]
+    failed = tagged.filter(F.col("reason").isNotNull()).select(*raw_cols, "source_file", "reason")
+    extra = F.col("copies") - 1
+    chunks = (
+        tagged.filter(extra > 0)
+        .select(
+            _RAW,
+            "source_file",
+            extra.alias("_extra"),
+            F.explode(F.sequence(F.lit(0), ((extra - 1) / F.lit(chunk)).cast("long"))).alias("_chunk"),
+        )
+        .repartition("source_file", "_chunk", F.xxhash64(_RAW))
     )
-    return tagged.select(
-        *[F.col(f"{_RAW}.{c}").alias(c) for c in RAW_COLUMNS],
+    size = F.least(F.lit(chunk), F.col("_extra") - F.col("_chunk") * F.lit(chunk)).cast("int")
+    copies = chunks.select(
+        *raw_cols,
         "source_file",
-        F.explode(reasons).alias("reason"),
+        F.explode(F.array_repeat(F.lit(REASON_DUPLICATE), size)).alias("reason"),
     )
+    return copies.unionByName(failed)
 
 
 def quarantine_rejected_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:

@@ -3,13 +3,12 @@
 A window without ``partitionBy`` moves every row into one task. The helpers
 here order large sets (customers, say) across the cluster instead:
 
-* :func:`ordered_positions` splits the value range into buckets at sampled
-  quantiles (``approxQuantile`` bounds fed to a ``Bucketizer``, so bucket
-  membership is a deterministic function of the value and equal values always
-  share a bucket), orders rows inside each bucket with a partitioned window,
-  and adds the counts and sums of all earlier buckets from a per-bucket
-  summary whose size is bounded by the bucket count. Inputs whose row count
-  is checked to be small take a single window instead.
+* :func:`ordered_positions` range-partitions on the full sort key (the
+  partitioner samples the composite key, so heavy ties split by the
+  tiebreak), numbers rows inside each range, checkpoints that numbering, and
+  adds the counts and sums of all earlier ranges from a per-range summary
+  whose size is bounded by the range count. Inputs whose row count is
+  checked to be small take a single window instead.
 * :func:`rank_by_value` ranks on a histogram of distinct values, so a value
   shared by millions of rows is one histogram row, not a hot bucket.
 * :func:`top_k_per_group` keeps the k largest per group in two phases: a
@@ -19,11 +18,11 @@ here order large sets (customers, say) across the cluster instead:
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import bounded_broadcast
+from ledgerspark.session import require_checkpoint_dir
 
 _BUCKET = "_order_bucket"
 
@@ -34,22 +33,6 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _with_bucket(df: DataFrame, key: str, descending: bool, buckets: int) -> tuple[DataFrame, int]:
-    """Adds a bucket index that increases in the requested order; nulls go to the last bucket."""
-    bounds = sorted(set(df.approxQuantile(key, [i / buckets for i in range(1, buckets)], 0.001))) if buckets > 1 else []
-    splits = [float("-inf"), *bounds, float("inf")]
-    n = len(splits) - 1
-    tmp = "_order_value"
-    valued = df.withColumn(tmp, F.coalesce(F.col(key).cast("double"), F.lit(0.0)))
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET, handleInvalid="keep").transform(valued)
-    idx = F.col(_BUCKET).cast("int")
-    ordered_idx = (F.lit(n - 1) - idx) if descending else idx
-    return (
-        bucketed.withColumn(_BUCKET, F.when(F.col(key).isNull(), F.lit(n)).otherwise(ordered_idx)).drop(tmp),
-        n + 1,
-    )
-
-
 def _order(key: str, descending: bool) -> Column:
     return F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
 
@@ -90,24 +73,32 @@ def ordered_positions(
 
     Nulls in ``key`` come last. Rows are ordered by ``key`` then ``tiebreak``.
     Inputs of at most ``single_task_rows`` rows (counted) are ordered in one
-    window; larger ones are split into value buckets ordered in parallel.
+    window. Larger ones are range-partitioned on the full sort key - Spark
+    samples the composite key, so even a value shared by a third of all rows
+    is split by the tiebreak - numbered inside each range, and checkpointed so
+    the numbering is fixed; the counts and sums of earlier ranges then come
+    from a per-range summary bounded by the range count.
     """
     if _fits(df, single_task_rows):
         return _single_task_positions(df, key, descending, tiebreak, weight)
+    require_checkpoint_dir(df.sparkSession)
     nb = _bucket_count(df, buckets)
-    bucketed, _ = _with_bucket(df, key, descending, nb)
     w_val = F.coalesce(F.col(weight), F.lit(0)) if weight else F.lit(0)
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(_order(key, descending), *tiebreak)
-    by_key = Window.partitionBy(_BUCKET).orderBy(_order(key, descending))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (
-        bucketed.withColumn("_w", w_val)
-        .withColumn("_lpos", F.row_number().over(in_bucket))
-        .withColumn("_lrank", F.rank().over(by_key))
-        .withColumn("_lcum", F.sum("_w").over(running))
+    order = [_order(key, descending), *tiebreak]
+    numbered = (
+        df.withColumn("_w", w_val)
+        .repartitionByRange(nb, *order)
+        .sortWithinPartitions(*order)
+        .withColumn(_BUCKET, F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    per_bucket = local.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_bn"), F.sum("_w").alias("_bw"))
-    # One row per bucket: a global window here is bounded by the bucket count.
+    # Within one partition the generated id counts rows in sorted order from partition_id << 33.
+    local_pos = F.col("_seq") - F.shiftleft(F.col(_BUCKET).cast("long"), 33) + F.lit(1)
+    running = Window.partitionBy(_BUCKET).orderBy("_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = numbered.withColumn("_lpos", local_pos).withColumn("_lcum", F.sum("_w").over(running))
+    per_bucket = numbered.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_bn"), F.sum("_w").alias("_bw"))
+    # One row per range: a global window here is bounded by the range count.
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(1))
     offsets = per_bucket.select(
@@ -117,15 +108,17 @@ def ordered_positions(
         F.sum("_bn").over(everything).alias("_rows"),
         F.sum("_bw").over(everything).alias("_total"),
     )
-    joined = local.join(F.broadcast(offsets), _BUCKET)
-    return joined.select(
+    placed = local.join(F.broadcast(offsets), _BUCKET).select(
         *df.columns,
         (F.col("_n_before") + F.col("_lpos")).alias("_pos"),
-        (F.col("_n_before") + F.col("_lrank")).alias("_rank"),
         (F.col("_w_before") + F.col("_lcum")).alias("_cum"),
         "_rows",
         "_total",
     )
+    # A value's rank is the first position it holds; a tie may span ranges.
+    firsts = placed.groupBy(F.col(key).alias("_rk_key")).agg(F.min("_pos").alias("_rank"))
+    ranked = placed.join(firsts, F.col(key).eqNullSafe(F.col("_rk_key"))).drop("_rk_key")
+    return ranked.select(*df.columns, "_pos", "_rank", "_cum", "_rows", "_total")
 
 
 def rank_by_value(

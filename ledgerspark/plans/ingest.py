@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import cleaning, headers
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.plans import warehouse as wh_tables
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schema import (
@@ -38,6 +39,9 @@ from ledgerspark.session import require_checkpoint_dir
 
 REPORT_COLUMNS = ("source_file", "status", "rows_raw", "rows_clean", "rows_rejected", "error_message")
 
+# A run's file list is broadcast to the scans when it has at most this many files.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 def pending_files(files: DataFrame, fact: DataFrame) -> DataFrame:
     """Landed files that no fact row names yet (exact names); earlier failures stay pending.
@@ -70,7 +74,7 @@ def _run_manifest(files: DataFrame) -> DataFrame:
 def _write_clean(
     spark: SparkSession, wh: Warehouse, drops: DataFrame, names: DataFrame, loaded_at: dt.datetime, force: bool
 ) -> None:
-    raw = drops.join(names, "source_file", "left_semi")
+    raw = drops.join(bounded_broadcast(names, MAX_BROADCAST_FILES), "source_file", "left_semi")
     rows = cleaning.clean_sales(raw, loaded_at)
     if force:
         wh_tables.replace_fact_files(rows, wh)
@@ -101,7 +105,7 @@ def load_files(
     todo = files if force else pending_files(files, fact)
     manifest = _run_manifest(todo).checkpoint(eager=True)
 
-    passing = manifest.filter("passed").select("source_file")
+    passing = bounded_broadcast(manifest.filter("passed").select("source_file"), MAX_BROADCAST_FILES)
     load_errors: dict[str, str] = {}
     try:
         _write_clean(spark, wh, drops, passing, loaded_at, force)

@@ -105,3 +105,13 @@ def test_quarantine_accounts_for_every_rejected_row(raw):
     reasons = sorted(r.reason for r in rejected)
     assert reasons == ["bad_date"] * 3 + ["bad_price"] * 2 + ["duplicate"] + ["rule"] * 4
     assert {r.transaction_id for r in rejected if r.reason == "bad_date"} == {"TXN-3", "TXN-4", "TXN-5"}
+
+
+def test_duplicates_expand_in_chunks(spark):
+    # A made-up row repeated 23 times, expanded in chunks of 5.
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", source_file string"
+    raw = spark.createDataFrame([_row()] * 23 + [_row(transaction_id="TXN-X", date=None)] * 3, schema)
+    rejected = cleaning.rejected_rows_of(cleaning.tag_drop_rows(raw), chunk=5).collect()
+    reasons = sorted(r.reason for r in rejected)
+    assert reasons == ["bad_date"] + ["duplicate"] * 24
+    assert len(rejected) + cleaning.clean_sales_rows(raw).count() == raw.count()
