@@ -48,7 +48,7 @@ def return_risk_pipeline(reg_param: float = 0.01) -> Pipeline:
             StringIndexer(inputCols=list(CATEGORICAL), outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=[*encoded, *NUMERIC], outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=reg_param, elasticNetParam=0.0),
+            LogisticRegression(maxIter=50, regParam=reg_param, elasticNetParam=0.0),
         ]
     )
 
