@@ -119,19 +119,27 @@ def load_files(
             except Exception as exc:
                 load_errors[row.source_file] = f"Load error: {exc}"
 
+    stamp = F.lit(loaded_at).cast("timestamp")
+    # Rows of this load only: the filter on the load time and the semi-join on
+    # the run's files let the scan skip other partitions and row groups.
     written = (
         wh_tables.read_fact(spark, wh)
+        .filter(F.col("loaded_at") == stamp)
         .join(passing, "source_file", "left_semi")
         .groupBy("source_file")
-        .agg(F.count_if(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp")).alias("rows_clean"))
+        .agg(F.count(F.lit(1)).alias("rows_clean"))
     )
     raw_counts = (
         drops.select("source_file").join(passing, "source_file", "left_semi").groupBy("source_file").count()
     )
     if force:
+        # Successful files that still hold rows but got none from this load.
         stale = (
-            written.filter(F.col("rows_clean") == 0)
+            wh_tables.read_fact(spark, wh)
             .select("source_file")
+            .join(passing, "source_file", "left_semi")
+            .distinct()
+            .join(written, "source_file", "left_anti")
             .checkpoint(eager=True)
         )
         for row in stale.toLocalIterator():
