@@ -158,23 +158,14 @@ def load_files(
         .when(F.col("load_error").isNotNull(), F.lit(STATUS_LOAD_FAILED))
         .otherwise(F.lit(STATUS_SUCCESS))
     )
-    rows_raw = F.when(ok, F.coalesce(F.col("count"), F.lit(0))).otherwise(F.lit(0)).cast("long")
-    rows_clean = F.when(ok, F.coalesce(F.col("rows_clean"), F.lit(0))).otherwise(F.lit(0)).cast("long")
-    message = F.coalesce(F.col("error"), F.col("load_error"), F.lit(""))
-    previous = wh_tables.read_log(spark, wh).select(F.max("log_id")).scalar()
-    # One row per file of this run: the numbering window is bounded by the run size.
-    log_id = F.coalesce(previous, F.lit(0)) + F.row_number().over(Window.orderBy("source_file"))
-    log_rows = report.select(
-        log_id.cast("long").alias("log_id"),
-        F.lit(loaded_at).cast("timestamp").alias("run_timestamp"),
+    attempts = report.select(
         "source_file",
-        rows_raw.alias("rows_raw"),
-        rows_clean.alias("rows_clean"),
-        (rows_raw - rows_clean).alias("rows_rejected"),
         status.alias("status"),
-        log_message(message).alias("error_message"),
-    ).checkpoint(eager=True)
-    wh_tables.append_log(log_rows, wh)
+        F.when(ok, F.coalesce(F.col("count"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_raw"),
+        F.when(ok, F.coalesce(F.col("rows_clean"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("rows_clean"),
+        F.coalesce(F.col("error"), F.col("load_error"), F.lit("")).alias("error_message"),
+    )
+    append_run_log(spark, wh, attempts, loaded_at)
     return (
         wh_tables.read_log(spark, wh)
         .filter(F.col("run_timestamp") == F.lit(loaded_at).cast("timestamp"))
@@ -183,6 +174,30 @@ def load_files(
     )
 
 
+def append_run_log(spark: SparkSession, wh: Warehouse, attempts: DataFrame, run_timestamp: dt.datetime) -> None:
+    """Appends one run-log row per attempt, ids continuing after the log's current maximum.
+
+    ``attempts`` holds ``source_file``, ``status``, ``rows_raw``, ``rows_clean``
+    and ``error_message``; ids follow file-name order, ``rows_rejected`` is
+    raw minus clean, and messages are cut to the stored width. The rows are
+    checkpointed before the append, so the ids are fixed before the log grows.
+    """
+    previous = wh_tables.read_log(spark, wh).select(F.max("log_id")).scalar()
+    # One row per file of this run: the numbering window is bounded by the run size.
+    log_id = F.coalesce(previous, F.lit(0)) + F.row_number().over(Window.orderBy("source_file"))
+    rows = attempts.select(
+        log_id.cast("long").alias("log_id"),
+        F.lit(run_timestamp).cast("timestamp").alias("run_timestamp"),
+        "source_file",
+        "rows_raw",
+        "rows_clean",
+        (F.col("rows_raw") - F.col("rows_clean")).alias("rows_rejected"),
+        "status",
+        log_message(F.col("error_message")).alias("error_message"),
+    ).checkpoint(eager=True)
+    wh_tables.append_log(rows, wh)
+
+
 def ingest_monthly_drops(
     spark: SparkSession, wh: Warehouse, files: DataFrame, drops: DataFrame, *, now: dt.datetime | None = None
 ) -> DataFrame:
