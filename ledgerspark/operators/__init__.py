@@ -8,6 +8,6 @@ engine over the same tables.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The DuckDB statement of report ``name``, over tables registered under their own names."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

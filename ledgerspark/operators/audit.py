@@ -1,4 +1,4 @@
-"""Data audits: late rows, conflicting ids, double loads, log gaps and reference mismatches.
+"""Data audits: late rows, conflicting ids, double loads, log gaps, roster and catalogue mismatches.
 
 Each audit compares the fact, the drops or the run log with themselves or
 with the roster and catalogue, and returns the rows a data team would fix.

@@ -101,10 +101,10 @@ def customer_rfm_segments(summary: DataFrame, view: DataFrame) -> DataFrame:
     customers on one measure (ties take the lowest position) and maps the rank
     to ``1 + floor(5 * (rank - 1) / customers)``.
     """
-    reference = view.select(F.max("txn_date")).scalar()
+    as_of = view.select(F.max("txn_date")).scalar()
     base = summary.select(
         "customer_id",
-        F.datediff(reference, F.col("last_purchase")).alias("recency_days"),
+        F.datediff(as_of, F.col("last_purchase")).alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same, duck_for
 
-from ledgerspark.operators import reference_sql
+from ledgerspark.operators import duckdb_sql
 from ledgerspark.plans import reports
 
 REPORTS = [
@@ -83,9 +83,9 @@ def duck(folder):
 
 
 @pytest.mark.parametrize("name", REPORTS + list(PURE_JOB))
-def test_report_matches_reference(spark, folder, duck, name):
+def test_report_matches_duckdb_statement(spark, folder, duck, name):
     job = getattr(reports, PURE_JOB.get(name, name))
     df = job(spark, folder)
     if name == "quarantine_rejected_rows":
         df = df.select("transaction_id", "date", "unit_price", "units_sold", "discount_pct", "source_file", "reason")
-    assert_same(df, duck, reference_sql(name))
+    assert_same(df, duck, duckdb_sql(name))
