@@ -42,7 +42,7 @@ def list_drops(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
 
 
 def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of each file (``source_file``, ``path``, ``header``); files without bytes have none."""
+    """The first line of each file (``source_file``, ``path``, ``header``) with quotes and carriage returns removed."""
     lines = (
         spark.read.text(paths)
         .select(
@@ -54,7 +54,9 @@ def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
         .filter(F.col("_start") == 0)
         .withColumn("_line", F.monotonically_increasing_id())
     )
-    return lines.groupBy("source_file", "path").agg(F.min_by("value", "_line").alias("header"))
+    first = lines.groupBy("source_file", "path").agg(F.min_by("value", "_line").alias("_first"))
+    # Header names may be quoted, and a file written with CRLF endings leaves a trailing carriage return.
+    return first.select("source_file", "path", F.regexp_replace(F.col("_first"), '["\r]', "").alias("header"))
 
 
 def _layout_schema(header: str) -> tuple[T.StructType, list[str]]:

@@ -59,6 +59,8 @@ def _write_drops(folder):
     }
     for name, cols in layouts.items():
         (folder / name).write_text(",".join(cols) + "\n" + _csv_line(cols) + "\n" + _csv_line(cols) + "\n")
+    quoted = ",".join(f'"{c}"' for c in RAW_COLUMNS)
+    (folder / "2024_01_sales_e.csv").write_bytes((quoted + "\r\n" + _csv_line(RAW_COLUMNS) + "\r\n").encode())
     (folder / "2024_01_sales_d.csv").write_text("")
     (folder / "notes.txt").write_text("not a drop")
 
@@ -67,13 +69,14 @@ def test_read_drops_binds_columns_by_header_name(spark, tmp_path):
     _write_drops(tmp_path)
     listed = drops.list_drops(spark, str(tmp_path))
     assert [r.source_file for r in listed.collect()] == [
-        "2024_01_sales_a.csv", "2024_01_sales_b.csv", "2024_01_sales_c.csv",
+        "2024_01_sales_a.csv", "2024_01_sales_b.csv", "2024_01_sales_c.csv", "2024_01_sales_e.csv",
     ]
     headers = drops.read_headers(spark, [r.path for r in listed.collect()])
     found = {r.source_file: r.header for r in headers.collect()}
     assert "2024_01_sales_d.csv" not in found and found["2024_01_sales_b.csv"].endswith("store_note")
+    assert found["2024_01_sales_e.csv"] == ",".join(RAW_COLUMNS)
     rows = drops.read_drops(spark, headers).collect()
-    assert len(rows) == 6
+    assert len(rows) == 7
     for r in rows:
         assert r.customer_id == "CUST-7" and r.profit_margin_pct == "57.89" and r.salesperson_name == "Lee, Ana"
         assert r.product_name == 'Ball "Pro"'
@@ -89,10 +92,10 @@ def test_ingest_folder(spark, tmp_path):
     report = {r.source_file: r for r in ingest.ingest_folder(spark, wh, str(landing)).collect()}
     assert report["2024_01_sales_a.csv"].status == "SUCCESS" and report["2024_01_sales_a.csv"].rows_raw == 2
     assert report["2024_01_sales_a.csv"].rows_clean == 1  # the two lines are equal
-    assert report["2024_01_sales_b.csv"].status == "SUCCESS"
+    assert report["2024_01_sales_b.csv"].status == "SUCCESS" and report["2024_01_sales_e.csv"].status == "SUCCESS"
     assert report["2024_01_sales_c.csv"].status == "FAILED" and "2024_01_sales_d.csv" not in report
     fact = wh_tables.read_fact(spark, wh).collect()
-    assert {r.unit_price for r in fact} == {Decimal("25.00")} and len(fact) == 2
+    assert {r.unit_price for r in fact} == {Decimal("25.00")} and len(fact) == 3
 
 
 def test_export_and_staged_reload_round_trip(spark, tmp_path):
