@@ -66,6 +66,8 @@ REPORTS = [
     "salesperson_tenure_revenue",
     "target_attainment_streaks",
     "feed_quality_trend",
+    "region_target_gap",
+    "salesperson_rank_changes",
 ]
 
 # Reports whose registered job has a different output shape than the pure plan.

@@ -60,3 +60,19 @@ def test_forecast_matches_least_squares(spark):
     a = (sy - b * st) / n
     for h in (1, 2, 3):
         assert got[("East", h)] == (f"2024-{4 + h:02d}", _round2(a + b * (n + h)))
+
+
+def test_smoothing_matches_brute_force_on_the_sales_tables(spark, sf01):
+    from ledgerspark.plans import reports
+
+    filled = {}
+    for r in reports.region_month_series_filled(spark, sf01).collect():
+        filled.setdefault(r.region, []).append((r.yearmonth, Fraction(r.revenue)))
+    want = {}
+    for region, rows in filled.items():
+        s = None
+        for month, x in sorted(rows):
+            s = x if s is None else (x + s) / 2
+            want[(region, month)] = _round2(s)
+    got = {(r.region, r.yearmonth): r.smoothed for r in reports.smoothed_region_revenue(spark, sf01).collect()}
+    assert got == want
