@@ -125,3 +125,17 @@ def test_repair_keeps_latest_load(spark, wh, inputs):
     repaired = {r.source_file: r.loads for r in maintenance.repair_double_loads(spark, wh).collect()}
     assert repaired == {"f1.csv": 2}
     assert _fact_counts(spark, wh) == {"f1.csv": 2, "f2.csv": 1}
+
+
+def test_a_file_that_fails_to_write_does_not_stop_the_others(spark, wh, inputs):
+    files, drops = inputs
+    # Made-up failure: evaluating f2's rows raises, as a corrupt input split would.
+    failing = drops.withColumn(
+        "transaction_id",
+        F.when(F.col("source_file") == "f2.csv", F.raise_error(F.lit("unreadable block"))).otherwise(F.col("transaction_id")),
+    )
+    report = {r.source_file: r for r in ingest.ingest_monthly_drops(spark, wh, files, failing).collect()}
+    assert report["f1.csv"].status == "SUCCESS" and report["f1.csv"].rows_clean == 2
+    assert report["f2.csv"].status == "LOAD_FAILED" and report["f2.csv"].rows_raw == 0
+    assert "unreadable block" in report["f2.csv"].error_message and len(report["f2.csv"].error_message) <= 500
+    assert _fact_counts(spark, wh) == {"f1.csv": 2}
