@@ -8,7 +8,7 @@ from ledgerspark.functions.parsing import (
     parse_int,
     strip_price_prefix,
 )
-from ledgerspark.functions.rounding import mean_rounded, round_ratio, round_ratio_decimal, round_value, safe_divide
+from ledgerspark.functions.rounding import mean_rounded, round_ratio, round_ratio_decimal
 from ledgerspark.functions.text import title_case, unknown_product
 
 __all__ = [
@@ -20,8 +20,6 @@ __all__ = [
     "parse_int",
     "round_ratio",
     "round_ratio_decimal",
-    "round_value",
-    "safe_divide",
     "strip_price_prefix",
     "title_case",
     "unknown_product",

@@ -54,16 +54,6 @@ def round_ratio_decimal(
     return F.when(valid, (units / F.lit(10**digits)).cast(f"decimal({precision},{digits})"))
 
 
-def round_value(value: Column, digits: int, *, scale: int = 2) -> Column:
-    """A decimal value rounded half away from zero to ``digits`` places, as a double."""
-    return round_ratio(value, F.lit(1), digits, scale=scale)
-
-
 def mean_rounded(col: Column, digits: int = 2) -> Column:
     """Aggregate: the exact mean of the non-null values, rounded; null when there are none."""
     return round_ratio(F.sum(col), F.count(col), digits)
-
-
-def safe_divide(num: Column, den: Column) -> Column:
-    """``num / den`` or null when ``den`` is zero or null, never an error."""
-    return F.try_divide(num, F.when(den != 0, den))

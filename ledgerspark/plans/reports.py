@@ -22,7 +22,7 @@ from ledgerspark.operators import (
     series,
     views,
 )
-from ledgerspark.plans import ingest
+from ledgerspark.plans import ingest, maintenance
 from ledgerspark.sources import tables
 
 
@@ -216,6 +216,13 @@ def pending_drop_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def latest_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact as it reads once double loads are repaired: each file's latest load only."""
+    return maintenance.latest_load_rows(tables.sales_fact(spark, folder)).select(
+        "transaction_id", "txn_date", "yearmonth", "customer_id", "net_revenue", "source_file", "loaded_at"
+    )
+
+
 # Line economics and targets.
 
 

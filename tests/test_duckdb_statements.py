@@ -71,7 +71,7 @@ REPORTS = [
 ]
 
 # Reports whose registered job has a different output shape than the pure plan.
-PURE_JOB = {"refresh_monthly_analytics": "monthly_analytics"}
+PURE_JOB = {"refresh_monthly_analytics": "monthly_analytics", "repair_double_loads": "latest_loads"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
