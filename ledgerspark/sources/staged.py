@@ -30,6 +30,8 @@ def export_clean_csv(clean: DataFrame, folder: str) -> None:
     """Writes clean rows (all fact columns but the load time) as headed CSV, one folder per source file."""
     (
         clean.select(*CLEAN_COLUMNS, F.col("source_file").alias(EXPORT_PARTITION))
+        # Few files per folder: adaptive execution splits a very large file and merges small ones.
+        .hint("rebalance", EXPORT_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
