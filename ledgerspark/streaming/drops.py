@@ -82,14 +82,19 @@ def alerts_from_log(log_rows: DataFrame, arrivals: DataFrame, *, threshold: floa
     )
 
 
-def _append_new_alerts(spark: SparkSession, alerts: DataFrame, alerts_path: str) -> None:
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts raised so far; none before the first one is written."""
     try:
-        known = spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).select("source_file")
-        alerts = alerts.join(known, "source_file", "left_anti")
+        return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    alerts.write.mode("append").parquet(alerts_path)
+        return spark.createDataFrame([], ALERT_SCHEMA)
+
+
+def _append_new_alerts(spark: SparkSession, alerts: DataFrame, alerts_path: str) -> None:
+    known = read_alerts(spark, alerts_path).select("source_file")
+    alerts.join(known, "source_file", "left_anti").write.mode("append").parquet(alerts_path)
 
 
 def load_batch(
