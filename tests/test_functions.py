@@ -44,22 +44,26 @@ def test_percent_of_large_sums(spark):
 
 
 def test_drop_dates_are_strict(spark):
+    # Made-up date strings, malformed on purpose.
     got = _one(spark, parse_drop_date(F.col("v")), "v string", ["31-02-2024", "1-2-2024", "2024-02-01", None, "29-02-2024", "01-12-2023"])
     assert got == [None, None, None, None, dt.date(2024, 2, 29), dt.date(2023, 12, 1)]
 
 
 def test_prices_strip_one_prefix_and_parse_plainly(spark):
+    # Made-up price strings, malformed on purpose.
     text = strip_price_prefix(F.col("v"))
     got = _one(spark, parse_decimal(text), "v string", ["Rs.650.50", "$5", "1,200", "NaN", "0", "Rs.Rs.5", "1.005", " 5", "1e3"])
     assert got == [Decimal("650.50"), None, None, None, Decimal("0.00"), None, Decimal("1.01"), None, None]
 
 
 def test_integers_parse_plainly(spark):
+    # Made-up unit counts, malformed on purpose.
     got = _one(spark, parse_int(F.col("v")), "v string", ["-3", "0", "3.0", None, "01", "99999999999"])
     assert got == [-3, 0, None, None, 1, None]
 
 
 def test_flags_accept_common_spellings(spark):
+    # Made-up flag spellings.
     got = _one(spark, parse_flag(F.col("v")), "v string", ["True", "TRUE", "1", "y", "no", "F", "unknown", None, " true"])
     assert got == [True, True, True, True, False, False, None, None, None]
 

@@ -7,6 +7,7 @@ from ledgerspark.schema import RAW_COLUMNS
 
 
 def test_missing_extra_reordered_and_empty(spark):
+    # Made-up header lines: complete, short, with an extra column, swapped, empty and miscased.
     full = list(RAW_COLUMNS)
     swapped = full.copy()
     swapped[0], swapped[1] = swapped[1], swapped[0]

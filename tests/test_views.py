@@ -12,6 +12,7 @@ from ledgerspark.schema import FACT_SCHEMA
 
 
 def _fact(spark, rows):
+    """Made-up fact rows: one default line, changed field by field."""
     base = {f.name: None for f in FACT_SCHEMA.fields}
     base.update(
         transaction_id="T", txn_date=dt.date(2024, 1, 5), month=1, year=2024, yearmonth="2024-01", region="north",
