@@ -107,4 +107,5 @@ def staged_load_counts(spark: SparkSession, paths: str | list[str]) -> DataFrame
 def exported_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines written per source file, counted by reading the exported CSV back."""
     back = read_staged_text(spark, folder)
-    return back.groupBy(F.col(EXPORT_PARTITION).alias("source_file")).agg(F.count(F.lit(1)).alias("rows"))
+    # Each folder holds one file's rows, and every row carries that file's name.
+    return back.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
