@@ -186,13 +186,12 @@ def rolling_region_revenue(view: DataFrame, months: int = 3) -> DataFrame:
     """Monthly revenue per region with the mean of this and up to ``months - 1`` earlier month rows."""
     g = view.groupBy(*MONTH_KEYS, "region").agg(F.sum("net_revenue").alias("monthly_revenue"))
     w = Window.partitionBy("region").orderBy(*MONTH_KEYS).rowsBetween(-(months - 1), Window.currentRow)
-    return g.select(
-        "yearmonth",
-        "region",
-        "monthly_revenue",
-        round_ratio(F.sum("monthly_revenue").over(w), F.count("monthly_revenue").over(w), 2).alias("rolling_3m_avg"),
-        *MONTH_KEYS[:2],
-    ).orderBy("region", "year", "month", "yearmonth").drop("year", "month")
+    rolling = round_ratio(F.sum("monthly_revenue").over(w), F.count("monthly_revenue").over(w), 2)
+    return (
+        g.withColumn("rolling_3m_avg", rolling)
+        .orderBy("region", *MONTH_KEYS)
+        .select("yearmonth", "region", "monthly_revenue", "rolling_3m_avg")
+    )
 
 
 def executive_kpis(view: DataFrame) -> DataFrame:
