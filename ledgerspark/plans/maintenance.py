@@ -6,15 +6,20 @@
   the rewrite never reads the files it replaces.
 * The monthly summary table is rebuilt in full from the fact, schema included.
 * Rejected drop rows are written, with their reasons, to a quarantine table.
+* Files that reached the fact without a successful run-log row (a crash between
+  the fact write and the log append) get that row, with the counts the fact holds.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import cleaning, views
+from ledgerspark.operators import audit, cleaning, views
 from ledgerspark.operators.joins import bounded_broadcast
+from ledgerspark.plans import ingest
 from ledgerspark.plans import warehouse as wh_tables
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.session import require_checkpoint_dir
@@ -67,3 +72,24 @@ def refresh_monthly_analytics(fact: DataFrame, path: str) -> None:
 def write_quarantine(drops: DataFrame, path: str) -> None:
     """Appends every rejected raw row (24 strings, file and reason) to the quarantine table at ``path``."""
     cleaning.quarantine_rejected_rows(drops).write.mode("append").parquet(path)
+
+
+def repair_run_log(spark: SparkSession, wh: Warehouse, *, now: dt.datetime | None = None) -> DataFrame:
+    """Logs a ``SUCCESS`` row for every fact file that has none, and returns the files repaired.
+
+    The clean count is the file's fact rows; the raw count is not known any
+    more, so it is logged equal to the clean count (no rejections claimed).
+    """
+    run_at = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    missing = audit.unlogged_loaded_files(wh_tables.read_fact(spark, wh), wh_tables.read_log(spark, wh)).checkpoint(
+        eager=True
+    )
+    attempts = missing.select(
+        "source_file",
+        F.lit("SUCCESS").alias("status"),
+        F.col("fact_rows").cast("long").alias("rows_raw"),
+        F.col("fact_rows").cast("long").alias("rows_clean"),
+        F.lit("").alias("error_message"),
+    )
+    ingest.append_run_log(spark, wh, attempts, run_at)
+    return missing.select("source_file", "fact_rows")

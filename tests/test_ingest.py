@@ -139,3 +139,16 @@ def test_a_file_that_fails_to_write_does_not_stop_the_others(spark, wh, inputs):
     assert report["f2.csv"].status == "LOAD_FAILED" and report["f2.csv"].rows_raw == 0
     assert "unreadable block" in report["f2.csv"].error_message and len(report["f2.csv"].error_message) <= 500
     assert _fact_counts(spark, wh) == {"f1.csv": 2}
+
+
+def test_run_log_repair_logs_unlogged_files(spark, wh, inputs):
+    files, drops = inputs
+    ingest.ingest_monthly_drops(spark, wh, files, drops)
+    # A file whose rows reached the fact without a log row, as after a crash between the two writes.
+    orphan = wh_tables.read_fact(spark, wh).filter(F.col("source_file") == "f1.csv").withColumn("source_file", F.lit("orphan.csv"))
+    wh_tables.append_fact(orphan.checkpoint(), wh)
+    repaired = {r.source_file: r.fact_rows for r in maintenance.repair_run_log(spark, wh).collect()}
+    assert repaired == {"orphan.csv": 2}
+    logged = wh_tables.read_log(spark, wh).filter(F.col("source_file") == "orphan.csv").collect()
+    assert [(r.status, r.rows_clean, r.rows_rejected) for r in logged] == [("SUCCESS", 2, 0)]
+    assert maintenance.repair_run_log(spark, wh).count() == 0
