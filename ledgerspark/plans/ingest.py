@@ -75,7 +75,8 @@ def _run_manifest(files: DataFrame) -> DataFrame:
 def _write_clean(
     spark: SparkSession, wh: Warehouse, drops: DataFrame, names: DataFrame, loaded_at: dt.datetime, force: bool
 ) -> None:
-    raw = drops.join(bounded_broadcast(names, MAX_BROADCAST_FILES), "source_file", "left_semi")
+    # ``names`` is the run's file list, already marked for broadcast when it is small.
+    raw = drops.join(names, "source_file", "left_semi")
     rows = cleaning.clean_sales(raw, loaded_at)
     if force:
         wh_tables.replace_fact_files(rows, wh)
