@@ -43,6 +43,23 @@ REPORT_COLUMNS = ("source_file", "status", "rows_raw", "rows_clean", "rows_rejec
 # A run's file list is broadcast to the scans when it has at most this many files.
 MAX_BROADCAST_FILES = 1_000_000
 
+# A run with at most this many files prunes fact partitions by name at planning time.
+MAX_LISTED_FILES = 1_000
+
+
+def _run_files(spark: SparkSession, wh: Warehouse, passing: DataFrame) -> DataFrame:
+    """The fact rows of the run's files.
+
+    When the run is small (checked), the file names become a partition filter,
+    so the catalog lists and reads only those partitions; otherwise a
+    broadcast semi-join selects them.
+    """
+    fact = wh_tables.read_fact(spark, wh)
+    few = passing.limit(MAX_LISTED_FILES + 1).collect()
+    if len(few) <= MAX_LISTED_FILES:
+        return fact.filter(F.col("source_file").isin([r.source_file for r in few]))
+    return fact.join(passing, "source_file", "left_semi")
+
 
 def pending_files(files: DataFrame, fact: DataFrame) -> DataFrame:
     """Landed files that no fact row names yet (exact names); earlier failures stay pending.
@@ -122,12 +139,11 @@ def load_files(
                 load_errors[row.source_file] = f"Load error: {exc}"
 
     stamp = F.lit(loaded_at).cast("timestamp")
-    # Rows of this load only: the filter on the load time and the semi-join on
-    # the run's files let the scan skip other partitions and row groups.
+    # Rows of this load only: the run's partitions, and within them the row
+    # groups whose load-time statistics match.
     written = (
-        wh_tables.read_fact(spark, wh)
+        _run_files(spark, wh, passing)
         .filter(F.col("loaded_at") == stamp)
-        .join(passing, "source_file", "left_semi")
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("rows_clean"))
     )
@@ -137,9 +153,8 @@ def load_files(
     if force:
         # Successful files that still hold rows but got none from this load.
         stale = (
-            wh_tables.read_fact(spark, wh)
+            _run_files(spark, wh, passing)
             .select("source_file")
-            .join(passing, "source_file", "left_semi")
             .distinct()
             .join(written, "source_file", "left_anti")
             .checkpoint(eager=True)
