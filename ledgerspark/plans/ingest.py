@@ -14,8 +14,9 @@ One run is a handful of Spark jobs, whatever the number of files:
    report is read back from the log, so it stays what this run recorded.
 
 A file whose header lacks a required column fails without touching the fact.
-If the batch write itself fails, files are retried one by one so that only
-the offending ones are logged as load failures.
+If the batch write itself fails, files are retried one by one (in a bounded
+number of groups for very large runs), so only the offending ones are logged
+as load failures.
 """
 
 from __future__ import annotations
@@ -101,6 +102,42 @@ def _write_clean(
         wh_tables.append_fact(rows, wh)
 
 
+def _write_with_retries(
+    spark: SparkSession, wh: Warehouse, drops: DataFrame, passing: DataFrame, loaded_at: dt.datetime, force: bool
+) -> DataFrame:
+    """Writes the run's clean rows; if the batch fails, retries in groups so only the offenders fail.
+
+    A run of at most ``MAX_LISTED_FILES`` files retries file by file; a larger
+    one retries in that many groups of files (by a hash of the name), and a
+    failing group marks each of its files. A failed job commits nothing, so a
+    retry cannot double rows. Returns ``(source_file, load_error)`` per failed file.
+    """
+    none = spark.createDataFrame([], "source_file string, load_error string")
+    try:
+        _write_clean(spark, wh, drops, passing, loaded_at, force)
+        return none
+    except Exception:
+        pass
+    names = [r.source_file for r in passing.limit(MAX_LISTED_FILES + 1).collect()]
+    if len(names) <= MAX_LISTED_FILES:
+        failed = []
+        for name in names:
+            try:
+                _write_clean(spark, wh, drops, passing.filter(F.col("source_file") == F.lit(name)), loaded_at, force)
+            except Exception as exc:
+                failed.append((name, f"Load error: {exc}"))
+        return spark.createDataFrame(failed, none.schema) if failed else none
+    bucket = F.pmod(F.xxhash64("source_file"), F.lit(MAX_LISTED_FILES))
+    failed_groups = []
+    for g in range(MAX_LISTED_FILES):
+        try:
+            _write_clean(spark, wh, drops, passing.filter(bucket == F.lit(g)), loaded_at, force)
+        except Exception as exc:
+            failed_groups.append((g, f"Load error: {exc}"))
+    groups = spark.createDataFrame(failed_groups, "_group long, load_error string")
+    return passing.withColumn("_group", bucket).join(F.broadcast(groups), "_group").select("source_file", "load_error")
+
+
 def load_files(
     spark: SparkSession,
     wh: Warehouse,
@@ -125,18 +162,7 @@ def load_files(
     manifest = _run_manifest(todo).checkpoint(eager=True)
 
     passing = bounded_broadcast(manifest.filter("passed").select("source_file"), MAX_BROADCAST_FILES)
-    load_errors: dict[str, str] = {}
-    try:
-        _write_clean(spark, wh, drops, passing, loaded_at, force)
-    except Exception:
-        # Retry file by file so that only the offending files fail; a job that
-        # fails commits nothing, so the retry cannot double rows.
-        for row in passing.toLocalIterator():
-            one = passing.filter(F.col("source_file") == F.lit(row.source_file))
-            try:
-                _write_clean(spark, wh, drops, one, loaded_at, force)
-            except Exception as exc:
-                load_errors[row.source_file] = f"Load error: {exc}"
+    errors = _write_with_retries(spark, wh, drops, passing, loaded_at, force).checkpoint(eager=True)
 
     stamp = F.lit(loaded_at).cast("timestamp")
     # Rows of this load only: the run's partitions, and within them the row
@@ -157,13 +183,12 @@ def load_files(
             .select("source_file")
             .distinct()
             .join(written, "source_file", "left_anti")
+            .join(errors, "source_file", "left_anti")
             .checkpoint(eager=True)
         )
         for row in stale.toLocalIterator():
-            if row.source_file not in load_errors:
-                wh_tables.empty_fact_file(spark, wh, row.source_file)
+            wh_tables.empty_fact_file(spark, wh, row.source_file)
 
-    errors = spark.createDataFrame(list(load_errors.items()), "source_file string, load_error string")
     report = (
         manifest.join(raw_counts, "source_file", "left")
         .join(written, "source_file", "left")

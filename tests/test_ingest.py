@@ -152,3 +152,17 @@ def test_run_log_repair_logs_unlogged_files(spark, wh, inputs):
     logged = wh_tables.read_log(spark, wh).filter(F.col("source_file") == "orphan.csv").collect()
     assert [(r.status, r.rows_clean, r.rows_rejected) for r in logged] == [("SUCCESS", 2, 0)]
     assert maintenance.repair_run_log(spark, wh).count() == 0
+
+
+def test_large_runs_retry_in_groups(spark, wh, inputs, monkeypatch):
+    files, drops = inputs
+    # With a limit of one listed file, the two good files share one retry group.
+    monkeypatch.setattr(ingest, "MAX_LISTED_FILES", 1)
+    failing = drops.withColumn(
+        "transaction_id",
+        F.when(F.col("source_file") == "f2.csv", F.raise_error(F.lit("unreadable block"))).otherwise(F.col("transaction_id")),
+    )
+    report = {r.source_file: r for r in ingest.ingest_monthly_drops(spark, wh, files, failing).collect()}
+    assert report["f1.csv"].status == "LOAD_FAILED" and report["f2.csv"].status == "LOAD_FAILED"
+    assert report["empty.csv"].status == "LOAD_FAILED" and report["bad.csv"].status == "FAILED"
+    assert _fact_counts(spark, wh) == {}
