@@ -265,14 +265,16 @@ def ingest_folder(
 ) -> DataFrame:
     """Loads the CSV drop files landed in ``folder``: discovers them, reads each header, reads rows by name, loads.
 
-    Files without bytes have no header and fail the check like any file that
-    lacks a column.
+    An empty folder loads nothing. Files without bytes are not listed by
+    Spark's file sources; a landing manifest passed to :func:`load_files`
+    records them instead.
     """
     listed = drop_files.list_drops(spark, folder, pattern)
-    paths = [r.path for r in listed.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], "source_file string, status string, rows_raw long, rows_clean long, rows_rejected long, error_message string")
-    found = drop_files.read_headers(spark, paths)
-    manifest = listed.join(found.select("path", "header"), "path", "left").select("source_file", "path", "header")
-    rows = drop_files.read_drops(spark, manifest.filter(F.col("header").isNotNull()).select("path", "header"))
-    return load_files(spark, wh, manifest.select("source_file", "header"), rows, force=force, now=now)
+    if listed.limit(1).count() == 0:
+        return spark.createDataFrame(
+            [], "source_file string, status string, rows_raw long, rows_clean long, rows_rejected long, error_message string"
+        )
+    found = drop_files.read_headers(spark, folder, pattern)
+    manifest = listed.join(found.select("path", "header"), "path", "left").select("source_file", "header")
+    rows = drop_files.read_drops(spark, folder, found, pattern=pattern)
+    return load_files(spark, wh, manifest, rows, force=force, now=now)

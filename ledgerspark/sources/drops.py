@@ -7,7 +7,7 @@
 * :func:`read_drops` reads the rows as strings, binding columns by the
   file's own header names rather than by position, so a file with swapped,
   extra or missing columns is read correctly (missing columns are null).
-  Files are grouped by header layout and each layout is read once.
+  All files are read in one positional pass and matched to their headers.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.schema import RAW_COLUMNS
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -41,10 +42,11 @@ def list_drops(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     return files.orderBy("source_file")
 
 
-def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """The first line of each file (``source_file``, ``path``, ``header``) with quotes and carriage returns removed."""
     lines = (
-        spark.read.text(paths)
+        spark.read.option("pathGlobFilter", pattern)
+        .text(folder)
         .select(
             "value",
             F.col("_metadata.file_path").alias("path"),
@@ -59,37 +61,40 @@ def read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     return first.select("source_file", "path", F.regexp_replace(F.col("_first"), '["\r]', "").alias("header"))
 
 
-def _layout_schema(header: str) -> tuple[T.StructType, list[str]]:
-    names, seen = [], {}
-    for raw in header.split(","):
-        name = raw.strip('"')
-        seen[name] = seen.get(name, 0) + 1
-        names.append(name if seen[name] == 1 else f"{name}__{seen[name]}")
-    return T.StructType([T.StructField(n, T.StringType()) for n in names]), names
+def read_drops(
+    spark: SparkSession,
+    folder: str,
+    headers: DataFrame,
+    *,
+    pattern: str = "*.csv",
+    max_columns: int = 64,
+    max_broadcast_files: int = 1_000_000,
+) -> DataFrame:
+    """Raw drop rows (24 string columns and ``source_file``) of the CSV files in ``folder``.
 
-
-def read_drops(spark: SparkSession, headers: DataFrame) -> DataFrame:
-    """Raw drop rows (24 string columns and ``source_file``) of the files listed in ``headers``.
-
-    ``headers`` is :func:`read_headers` output. One CSV read per distinct
-    header layout; each binds columns by name and fills absent ones with null.
+    One pass over all files: lines are read by position (up to
+    ``max_columns`` fields, the header line skipped), each row meets its
+    file's header line (``headers``, one row per file, broadcast when the
+    file count is within ``max_broadcast_files``), and every expected column
+    is taken from the position its name holds in that header. Absent columns
+    are null; extra and reordered columns are handled the same way.
     """
-    layouts = (
-        headers.filter(F.col("header").isNotNull())
-        .groupBy("header")
-        .agg(F.collect_list("path").alias("paths"))
-        .collect()
+    positional = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(max_columns)])
+    lines = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("pathGlobFilter", pattern)
+        .option("enforceSchema", "true")
+        .schema(positional)
+        .csv(folder)
+        .withColumn("source_file", F.col("_metadata.file_name"))
+    )
+    layouts = bounded_broadcast(
+        headers.select("source_file", F.split(F.col("header"), ",", -1).alias("_names")), max_broadcast_files
     )
-    parts = []
-    for layout in layouts:
-        schema, names = _layout_schema(layout.header)
-        df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(layout.paths)
-        cols = [F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS]
-        parts.append(df.select(*[c.alias(n) for c, n in zip(cols, RAW_COLUMNS)], F.col("_metadata.file_name").alias("source_file")))
-    if not parts:
-        empty = T.StructType([*[T.StructField(c, T.StringType()) for c in RAW_COLUMNS], T.StructField("source_file", T.StringType())])
-        return spark.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = F.array(*[F.col(f"_f{i}") for i in range(max_columns)])
+    joined = lines.join(layouts, "source_file")
+    picked = []
+    for c in RAW_COLUMNS:
+        at = F.array_position(F.col("_names"), F.lit(c)).cast("int")
+        picked.append(F.when(at > 0, F.element_at(values, at)).alias(c))
+    return joined.select(*picked, "source_file")

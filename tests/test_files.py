@@ -71,11 +71,11 @@ def test_read_drops_binds_columns_by_header_name(spark, tmp_path):
     assert [r.source_file for r in listed.collect()] == [
         "2024_01_sales_a.csv", "2024_01_sales_b.csv", "2024_01_sales_c.csv", "2024_01_sales_e.csv",
     ]
-    headers = drops.read_headers(spark, [r.path for r in listed.collect()])
+    headers = drops.read_headers(spark, str(tmp_path))
     found = {r.source_file: r.header for r in headers.collect()}
     assert "2024_01_sales_d.csv" not in found and found["2024_01_sales_b.csv"].endswith("store_note")
     assert found["2024_01_sales_e.csv"] == ",".join(RAW_COLUMNS)
-    rows = drops.read_drops(spark, headers).collect()
+    rows = drops.read_drops(spark, str(tmp_path), headers).collect()
     assert len(rows) == 7
     for r in rows:
         assert r.customer_id == "CUST-7" and r.profit_margin_pct == "57.89" and r.salesperson_name == "Lee, Ana"
