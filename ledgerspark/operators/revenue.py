@@ -475,3 +475,34 @@ def target_attainment_streaks(performance: DataFrame) -> DataFrame:
         F.col("_best._start").alias("streak_start"),
         F.col("_best._end").alias("streak_end"),
     )
+
+
+def discount_elasticity(view: DataFrame) -> DataFrame:
+    """Whether deeper discounts sell more: units per line at each discount level of a category.
+
+    Returns excluded. ``units_index`` compares the level's mean units per line
+    with the category's undiscounted lines (100 = the same), exactly from the
+    integer sums; it is null when the category has no undiscounted lines.
+    """
+    g = (
+        _not_returned(view)
+        .groupBy("product_category", "discount_pct")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("units_sold").alias("_units"),
+            F.count("units_sold").alias("_n_units"),
+            F.sum("net_revenue").alias("revenue"),
+        )
+    )
+    # One row per discount level: each category's window is bounded by its levels.
+    base = Window.partitionBy("product_category")
+    base_units = F.max(F.when(F.col("discount_pct") == 0, F.col("_units"))).over(base)
+    base_n = F.max(F.when(F.col("discount_pct") == 0, F.col("_n_units"))).over(base)
+    return g.select(
+        "product_category",
+        "discount_pct",
+        "lines",
+        round_ratio(F.col("_units"), F.col("_n_units"), 2).alias("avg_units"),
+        "revenue",
+        round_ratio(F.col("_units") * base_n, F.col("_n_units") * base_units, 2, times=100).alias("units_index"),
+    )

@@ -330,3 +330,7 @@ def feed_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.feed_quality_trend(
         tables.drop_files(spark, folder), cleaning.drop_quality_report(tables.sales_drops(spark, folder))
     )
+
+
+def discount_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.discount_elasticity(_view(spark, folder))

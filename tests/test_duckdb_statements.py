@@ -68,6 +68,7 @@ REPORTS = [
     "feed_quality_trend",
     "region_target_gap",
     "salesperson_rank_changes",
+    "discount_elasticity",
 ]
 
 # Reports whose registered job has a different output shape than the pure plan.
