@@ -157,8 +157,8 @@ def load_files(
     """
     require_checkpoint_dir(spark)
     loaded_at = now or _utc_now()
-    fact = wh_tables.read_fact(spark, wh)
-    todo = files if force else pending_files(files, fact)
+    # Only the listed files matter: a short list prunes the fact to their partitions.
+    todo = files if force else pending_files(files, _run_files(spark, wh, files.select("source_file")))
     manifest = _run_manifest(todo).checkpoint(eager=True)
 
     passing = bounded_broadcast(manifest.filter("passed").select("source_file"), MAX_BROADCAST_FILES)
