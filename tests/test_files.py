@@ -123,3 +123,12 @@ def test_export_and_staged_reload_round_trip(spark, tmp_path):
     # Rewriting one file's rows replaces only its folder.
     staged.export_clean_csv(clean.filter(F.col("source_file") == "f1.csv").limit(1), out)
     assert {r.source_file: r.rows for r in staged.exported_row_counts(spark, out).collect()} == {"f1.csv": 1, "f2.csv": 1}
+
+
+def test_ingest_of_an_empty_folder_does_nothing(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tag = tmp_path.name.replace("-", "_")[-20:]
+    wh = wh_tables.create_tables(spark, f"efact_{tag}", f"elog_{tag}", str(tmp_path / "wh"))
+    assert ingest.ingest_folder(spark, wh, str(landing)).count() == 0
+    assert wh_tables.read_log(spark, wh).count() == 0
