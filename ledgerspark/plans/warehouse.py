@@ -35,8 +35,16 @@ def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Columns that default to the time of the insert when a writer leaves them out.
+STAMPED = ("loaded_at", "run_timestamp")
+
+
 def _ddl(schema: T.StructType, skip: tuple[str, ...] = ()) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in skip)
+    def column(f: T.StructField) -> str:
+        default = " DEFAULT current_timestamp()" if f.name in STAMPED else ""
+        return f"`{f.name}` {f.dataType.simpleString()}{default}"
+
+    return ", ".join(column(f) for f in schema.fields if f.name not in skip)
 
 
 def create_tables(spark: SparkSession, fact_table: str, log_table: str, location: str) -> Warehouse:
@@ -59,6 +67,13 @@ def create_tables(spark: SparkSession, fact_table: str, log_table: str, location
     return Warehouse(fact_table, log_table)
 
 
+def list_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The warehouse's tables as the catalog lists them: name, database and whether each is temporary."""
+    names = {wh.fact_table.split(".")[-1], wh.log_table.split(".")[-1]}
+    listed = [(t.name, t.namespace[0] if t.namespace else None, t.isTemporary) for t in spark.catalog.listTables() if t.name in names]
+    return spark.createDataFrame(listed, "name string, database string, is_temporary boolean")
+
+
 def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The fact in its 27-column order."""
     return spark.table(wh.fact_table).select(*FACT_COLUMNS)

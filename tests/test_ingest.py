@@ -166,3 +166,13 @@ def test_large_runs_retry_in_groups(spark, wh, inputs, monkeypatch):
     assert report["f1.csv"].status == "LOAD_FAILED" and report["f2.csv"].status == "LOAD_FAILED"
     assert report["empty.csv"].status == "LOAD_FAILED" and report["bad.csv"].status == "FAILED"
     assert _fact_counts(spark, wh) == {}
+
+
+def test_tables_are_listed_and_stamp_their_load_time(spark, wh):
+    assert sorted(r.name for r in wh_tables.list_tables(spark, wh).collect()) == sorted([wh.fact_table, wh.log_table])
+    spark.sql(
+        f"INSERT INTO {wh.log_table} (log_id, source_file, rows_raw, rows_clean, rows_rejected, status, error_message) "
+        "VALUES (99, 'manual.csv', 0, 0, 0, 'FAILED', 'typed in by hand')"
+    )
+    row = wh_tables.read_log(spark, wh).filter("log_id = 99").first()
+    assert row.run_timestamp is not None
