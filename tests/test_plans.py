@@ -39,3 +39,16 @@ def test_view_filter_reaches_the_scan_and_columns_are_pruned(spark, sf01):
     plan = _plan(reports.monthly_revenue_vs_target(spark, sf01))
     assert "GreaterThan(unit_price,0.00)" in plan
     assert "customer_id" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_a_small_run_reads_only_its_own_fact_partitions(spark, sf01, tmp_path):
+    from ledgerspark.plans import ingest
+    from ledgerspark.plans import warehouse as wh_tables
+    from ledgerspark.sources import tables
+
+    tag = tmp_path.name.replace("-", "_")[-20:]
+    wh = wh_tables.create_tables(spark, f"pfact_{tag}", f"plog_{tag}", str(tmp_path / "wh"))
+    wh_tables.seed_fact(tables.sales_fact(spark, sf01), wh)
+    run = spark.createDataFrame([("2022_01_sales_b00000.csv",)], "source_file string")
+    files = ingest._run_files(spark, wh, run).inputFiles()
+    assert files and all("source_file=2022_01_sales_b00000.csv" in f for f in files)
