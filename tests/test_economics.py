@@ -49,3 +49,17 @@ def test_targets_split_the_region_over_its_roster(spark):
     assert got[("SP-1", 2023)] == (3, Decimal("36666.67"))
     assert got[("SP-2", 2024)] == (3, Decimal("40000.00"))
     assert got[("SP-4", 2023)] == (1, None)
+
+
+def test_summary_rebuild_replaces_the_table_and_its_schema(spark, sf01, tmp_path):
+    from ledgerspark.operators import views
+    from ledgerspark.plans import maintenance
+    from ledgerspark.sources import tables
+
+    path = str(tmp_path / "monthly_analytics")
+    # A made-up older table with a different layout at the same place.
+    spark.createDataFrame([(1, "old")], "year int, note string").write.parquet(path)
+    maintenance.refresh_monthly_analytics(tables.sales_fact(spark, sf01), path)
+    rebuilt = spark.read.parquet(path)
+    assert "note" not in rebuilt.columns and rebuilt.columns[:3] == ["year", "month", "yearmonth"]
+    assert rebuilt.count() == views.monthly_analytics(tables.sales_fact(spark, sf01)).count()
