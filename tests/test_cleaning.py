@@ -115,3 +115,14 @@ def test_duplicates_expand_in_chunks(spark):
     reasons = sorted(r.reason for r in rejected)
     assert reasons == ["bad_date"] + ["duplicate"] * 24
     assert len(rejected) + cleaning.clean_sales_rows(raw).count() == raw.count()
+
+
+def test_quarantine_table_keeps_all_raw_columns(spark, raw, tmp_path):
+    from ledgerspark.plans import maintenance
+
+    path = str(tmp_path / "quarantine")
+    maintenance.write_quarantine(raw, path)
+    maintenance.write_quarantine(raw, path)
+    kept = spark.read.parquet(path)
+    assert kept.columns == [*RAW_COLUMNS, "source_file", "reason"]
+    assert kept.count() == 2 * cleaning.quarantine_rejected_rows(raw).count()
