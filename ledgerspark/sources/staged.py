@@ -22,7 +22,15 @@ from ledgerspark.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, STRING_WIDTHS
 
 EXPORT_PARTITION = "export_file"
 NULL_TOKENS = ("NULL", "null", "")
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Spaces are data here (a region may end in one), so the writer must not trim them.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 CORRUPT = "_corrupt_record"
 
 

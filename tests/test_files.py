@@ -105,6 +105,8 @@ def test_export_and_staged_reload_round_trip(spark, tmp_path):
         [
             tuple(VALUES[c] for c in RAW_COLUMNS) + ("f1.csv",),
             tuple({**VALUES, "transaction_id": "TXN-10", "region": None}[c] for c in RAW_COLUMNS) + ("f1.csv",),
+            tuple({**VALUES, "transaction_id": "TXN-12", "region": "north ", "salesperson_name": " Ana"}[c] for c in RAW_COLUMNS)
+            + ("f1.csv",),
             tuple({**VALUES, "transaction_id": "TXN-11", "product_name": long_name}[c] for c in RAW_COLUMNS) + ("f2.csv",),
         ],
         schema,
@@ -112,13 +114,14 @@ def test_export_and_staged_reload_round_trip(spark, tmp_path):
     clean = cleaning.clean_sales_rows(raw)
     out = str(tmp_path / "export")
     staged.export_clean_csv(clean, out)
-    assert {r.source_file: r.rows for r in staged.exported_row_counts(spark, out).collect()} == {"f1.csv": 2, "f2.csv": 1}
+    assert {r.source_file: r.rows for r in staged.exported_row_counts(spark, out).collect()} == {"f1.csv": 3, "f2.csv": 1}
     loaded = staged.load_staged_csv(spark, out)
     assert sorted(map(tuple, loaded.collect())) == sorted(
         map(tuple, clean.filter(F.length("product_name") <= 100).select(*CLEAN_COLUMNS).collect())
     )
     counts = {r.source_file: (r.rows_staged, r.rows_loaded, r.rows_skipped) for r in staged.staged_load_counts(spark, out).collect()}
-    assert counts == {"f1.csv": (2, 2, 0), "f2.csv": (1, 0, 1)}
+    assert counts == {"f1.csv": (3, 3, 0), "f2.csv": (1, 0, 1)}
+    assert {r.region for r in loaded.collect()} == {"West", None, "North "}
 
     # Rewriting one file's rows replaces only its folder.
     staged.export_clean_csv(clean.filter(F.col("source_file") == "f1.csv").limit(1), out)
