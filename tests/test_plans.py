@@ -52,3 +52,21 @@ def test_a_small_run_reads_only_its_own_fact_partitions(spark, sf01, tmp_path):
     run = spark.createDataFrame([("2022_01_sales_b00000.csv",)], "source_file string")
     files = ingest._run_files(spark, wh, run).inputFiles()
     assert files and all("source_file=2022_01_sales_b00000.csv" in f for f in files)
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerspark.operators.joins import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumn("k", F.col("id") % 7)
+        small = spark.range(7).withColumnRenamed("id", "k")
+        hinted = big.join(bounded_broadcast(small, 10), "k")
+        plain = big.join(bounded_broadcast(small, 5), "k")
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(plain)
+        assert hinted.count() == plain.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
