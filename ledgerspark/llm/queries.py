@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.llm import bpe, quality
+from ledgerspark.llm import bpe, lines, minhash, mixing, quality
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +26,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality.scores(_documents(spark, folder))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return minhash.near_duplicates(_documents(spark, folder))
+
+
+def cross_site_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that stand on many sites."""
+    return lines.without_boilerplate(_documents(spark, folder)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix by source weights takes of every document."""
+    return mixing.mix(_documents(spark, folder))
