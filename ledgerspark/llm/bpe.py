@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 150_000
+ROWS_AT_ONCE = 500
 
 
 def _byte_letters() -> dict[str, int]:
@@ -147,9 +148,11 @@ def _mapped(df: DataFrame, column: str, kind: str, method: str, vocabulary: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = getattr(_codec(shared.value), method)
         for batch in batches:
-            made = pa.array([call(x.as_py()) for x in batch.column(at)], arrow)
-            columns = [made if i == at else c for i, c in enumerate(batch.columns)]
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
+            for first in range(0, max(batch.num_rows, 1), ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                made = pa.array([call(x.as_py()) for x in part.column(at)], arrow)
+                columns = [made if i == at else c for i, c in enumerate(part.columns)]
+                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
 
     schema = ", ".join(f"`{f.name}` {kind if i == at else f.dataType.simpleString()}" for i, f in enumerate(df.schema.fields))
     return df.mapInArrow(run, schema)
