@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.llm import bpe, lines, minhash, mixing, quality
+from ledgerspark.llm import bpe, fluency, language, lines, minhash, mixing, pages, quality, repeats, vectors
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,28 @@ def cross_site_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix by source weights takes of every document."""
     return mixing.mix(_documents(spark, folder))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate component of every embedding."""
+    return vectors.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.main_texts(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones, as counts and a digest."""
+    return repeats.without_repeats(_documents(spark, folder)).drop("kept")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.identify(_documents(spark, folder))
+
+
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stupid-backoff score of every document."""
+    return fluency.scores(_documents(spark, folder))
