@@ -108,10 +108,10 @@ class Block:
 
 
 def blocks(texts: pa.Array) -> Iterator[Block]:
-    """The rows of a string column in blocks; nulls are empty texts."""
-    texts = texts.cast(pa.large_string())
+    """The rows of a string or binary column in blocks; nulls are empty texts."""
+    texts = texts.cast(pa.large_binary())
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0

@@ -19,16 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.arrays import _BYTE, blocks, lists, mixed
 from ledgerspark.llm.durable import stored
+from ledgerspark.operators.joins import bounded_broadcast
 
 LENGTH = 50
 ANCHOR = 20  # bytes
 ANCHORS_AT_ONCE = 2_000_000
 PASSAGE_BYTES_AT_ONCE = 8_000_000
+MAX_BROADCAST_ROWS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,11 +100,24 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"row": flat["rows"][some], "anchors": lists(flat["anchors"][shared], bounds, pa.int64())})
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``row``, ``doc_id`` and the compressed ``text``, as whole texts are shuffled twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            packed = pa.array([pack(x.as_buffer()) for x in batch.column("text")], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), packed], names=["row", "doc_id", "packed"])
+
+    return docs.select("row", "doc_id", "text").mapInArrow(run, "row bigint, doc_id bigint, packed binary")
+
+
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts out each run of strings with one shared anchor: ``start`` and the text of the run."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         anchors = batch.column("anchors")
-        for block in blocks(batch.column("text")):
+        for block in blocks(pa.array([unpack(x.as_buffer()) for x in batch.column("packed")], pa.binary())):
             at, starts, keys, texts = [], [], [], []
             for i in range(block.rows):
                 shared = np.unique(np.concatenate([x.values.to_numpy() for x in anchors[block.first + i]])).view(np.uint64)
@@ -167,7 +183,7 @@ def _earlier(table: pa.Table) -> pa.Table:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``row``, ``start`` and ``count`` of strings that go, for rows with ``row``, ``doc_id`` and ``text``, no two texts equal."""
+    """``row``, ``start`` and ``count`` of strings that go, for rows with ``row``, ``doc_id`` and ``text``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, size // (12 * ANCHORS_AT_ONCE))
     dealt = docs.select("row", "text").mapInArrow(
@@ -176,7 +192,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = dealt.groupBy("part").applyInArrow(_shared_anchors, "row bigint, anchors array<bigint>")
     shared = shared.groupBy("row").agg(F.collect_list("anchors").alias("anchors"))
     schema = "row bigint, doc_id bigint, start bigint, anchor bigint, passage binary"
-    cut = docs.join(shared, "row").select("row", "doc_id", "text", "anchors").mapInArrow(_passages, schema)
+    cut = _packed(docs).join(shared, "row").select("row", "doc_id", "packed", "anchors").mapInArrow(_passages, schema)
     one, other = F.xxhash64("passage").alias("one"), F.xxhash64(F.lit(1), "passage").alias("other")
     cut = stored(cut.select("*", one, other), "passages")
     strings = (F.octet_length("passage") - (LENGTH - 1)).cast("long")
@@ -194,11 +210,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        texts, copies, spans = batch.column("text"), batch.column("is_copy").to_pylist(), batch.column("spans")
+        texts, copies, spans = batch.column("packed"), batch.column("is_copy").to_pylist(), batch.column("spans")
         out = []
         for text, is_copy, own in zip(texts, copies, spans):
-            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+            raw = unpack(text.as_buffer())
             edge = np.zeros(len(raw) + 1, np.int64)
             if is_copy and len(raw) >= LENGTH:
                 edge[0], edge[-1] = 1, -1
@@ -233,11 +250,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
     copies = marked.where(long_enough).select("row", "doc_id", "text_one", "text_other").join(firsts, ["text_one", "text_other"])
     copies = stored(copies.where("doc_id > first.doc_id").select("row").distinct(), "copies")
-    texts = marked.where(long_enough).select("row", "doc_id", "text").join(copies, "row", "left_anti").dropDuplicates(["row"])
+    known_copies = bounded_broadcast(copies, MAX_BROADCAST_ROWS)
+    texts = marked.where(long_enough).select("row", "doc_id", "text").join(known_copies, "row", "left_anti")
     spans = repeated_spans(texts).groupBy("row").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
     spans = spans.select("row", "spans", F.lit(False).alias("is_copy"))
     nothing = F.lit(None).cast(spans.schema["spans"].dataType)
     removed = spans.union(copies.select("row", nothing, F.lit(True)))
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
-    joined = marked.select("row", "doc_id", "text").join(removed, "row", "left")
-    return joined.select("doc_id", "text", "spans", F.coalesce("is_copy", F.lit(False)).alias("is_copy")).mapInArrow(_digested, schema)
+    joined = _packed(marked).join(removed, "row", "left")
+    return joined.select("doc_id", "packed", "spans", F.coalesce("is_copy", F.lit(False)).alias("is_copy")).mapInArrow(_digested, schema)
