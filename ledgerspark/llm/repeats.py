@@ -5,11 +5,10 @@ a smaller id. Equal strings have the same anchor (the smallest hash among their
 shorter substrings), which deals the work out without comparing all with all:
 
 1. Anchors that only one document has are dropped; most text ends here.
-2. The passages around the others are cut out, and equal ones become one passage
-   with its first document. Later documents lose it whole.
-3. The different passages with one anchor meet in one partition. There the suffixes
-   are ranked by their first ``LENGTH`` bytes, and equal ranks show what the first
-   documents have from still earlier ones.
+2. The passages around the others are cut out. Equal ones in a batch are settled
+   there: only the first document's goes on, so a common passage is no hot spot.
+3. The passages with one anchor meet in one partition. There the suffixes are ranked
+   by their first ``LENGTH`` bytes, and equal ranks show what earlier documents have.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from ledgerspark.operators.joins import bounded_broadcast
 LENGTH = 50
 ANCHOR = 20  # bytes
 ANCHORS_AT_ONCE = 2_000_000
-PASSAGE_BYTES_AT_ONCE = 8_000_000
+TEXT_BYTES_AT_ONCE = 16_000_000  # of all texts, for each partition of passages
 MAX_BROADCAST_ROWS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -113,37 +113,43 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts out each run of strings with one shared anchor: ``start`` and the text of the run."""
+    """Cuts out each run of strings with one shared anchor: its ``start``, ``count`` and text.
+
+    Of equal passages in a batch only the first document's stays open. In later
+    documents it goes whole, which a null ``passage`` says.
+    """
     unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
-        anchors = batch.column("anchors")
+        rows, docs, anchors = batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("anchors")
+        found: list[tuple] = []
+        first: dict[bytes, int] = {}  # place in found
         for block in blocks(pa.array([unpack(x.as_buffer()) for x in batch.column("packed")], pa.binary())):
-            at, starts, keys, texts = [], [], [], []
             for i in range(block.rows):
-                shared = np.unique(np.concatenate([x.values.to_numpy() for x in anchors[block.first + i]])).view(np.uint64)
-                shared.sort()
+                at = block.first + i
+                shared = np.unique(np.concatenate([x.values.to_numpy() for x in anchors[at]]).view(np.uint64))
                 data = block.data[block.bounds[i] : block.bounds[i + 1]]
                 own = window_anchors(data)
-                is_shared = shared[np.minimum(np.searchsorted(shared, own), len(shared) - 1)] == own
                 new = np.flatnonzero(np.diff(own, prepend=~own[:1]))
                 ends = np.append(new[1:], len(own))
+                is_shared = shared[np.minimum(np.searchsorted(shared, own[new]), len(shared) - 1)] == own[new]
                 raw = data.tobytes()
-                for a, b in zip(new[is_shared[new]].tolist(), ends[is_shared[new]].tolist()):
-                    at.append(block.first + i)
-                    starts.append(a)
-                    texts.append(raw[a : b + LENGTH - 1])
-                keys.append(own[new[is_shared[new]]])
-            taken = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(taken),
-                    batch.column("doc_id").take(taken),
-                    pa.array(starts, pa.int64()),
-                    pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)),
-                    pa.array(texts, pa.binary()),
-                ],
-                names=["row", "doc_id", "start", "anchor", "passage"],
-            )
+                keys = own.view(np.int64)[new[is_shared]].tolist()
+                for a, b, key in zip(new[is_shared].tolist(), ends[is_shared].tolist(), keys):
+                    passage = raw[a : b + LENGTH - 1]
+                    before = first.setdefault(passage, len(found))
+                    if before < len(found) and docs[at] > found[before][1]:
+                        passage = None
+                    elif before < len(found) and docs[at] < found[before][1]:
+                        first[passage] = len(found)
+                        found[before] = (*found[before][:5], None)
+                    found.append((rows[at], docs[at], a, b - a, key, passage))
+        yield _table(found, ("row", "doc_id", "start", "count", "anchor"), "passage")
+
+
+def _table(rows: list[tuple], numbers: tuple[str, ...], text: str) -> pa.RecordBatch:
+    columns = list(zip(*rows)) if rows else [[]] * (len(numbers) + 1)
+    arrays = [*(pa.array(c, pa.int64()) for c in columns[:-1]), pa.array(columns[-1], pa.binary())]
+    return pa.RecordBatch.from_arrays(arrays, names=[*numbers, text])
 
 
 def suffix_ranks(data: np.ndarray) -> np.ndarray:
@@ -160,26 +166,29 @@ def suffix_ranks(data: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _earlier(table: pa.Table) -> pa.Table:
-    """For each different passage the runs (offset, count) of its strings that an earlier document has."""
+def _repeated(table: pa.Table) -> pa.Table:
+    """The runs of strings that an earlier document has, among the passages of one partition."""
+    numbers = table.select(["row", "start", "count"])
+    is_open = pc.is_valid(table.column("passage"))
+    later, table = numbers.filter(pc.invert(is_open)), table.filter(is_open)
+    if not len(table):
+        return later
     texts = table.column("passage").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data, offsets = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-    firsts, rank = table.column("first_doc").to_numpy(), suffix_ranks(data)
-    strings = np.diff(offsets) - LENGTH + 1
+    docs, strings = table.column("doc_id").to_numpy(), table.column("count").to_numpy()
     owner = np.repeat(np.arange(len(strings)), strings)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-    rank = rank[offsets[owner] + within]
+    rank = suffix_ranks(data)[offsets[owner] + within]
     least = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, rank, firsts[owner])
-    gone = least[rank] < firsts[owner]
-    new = np.flatnonzero(np.diff(np.where(gone, 2 * owner, 2 * owner + 1), prepend=-1))
+    np.minimum.at(least, rank, docs[owner])
+    gone = least[rank] < docs[owner]
+    new = np.flatnonzero(np.diff(2 * owner + ~gone, prepend=-1))
     counts = np.diff(np.append(new, len(owner)))[gone[new]]
     new = new[gone[new]]
-    which = pa.array(owner[new])
-    return pa.table(
-        {"one": table.column("one").take(which), "other": table.column("other").take(which), "offset": within[new], "count": counts}
-    )
+    starts = table.column("start").to_numpy()[owner[new]] + within[new]
+    first = pa.table({"row": table.column("row").to_numpy()[owner[new]], "start": starts, "count": counts})
+    return pa.concat_tables([later, first])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -191,22 +200,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     shared = dealt.groupBy("part").applyInArrow(_shared_anchors, "row bigint, anchors array<bigint>")
     shared = shared.groupBy("row").agg(F.collect_list("anchors").alias("anchors"))
-    schema = "row bigint, doc_id bigint, start bigint, anchor bigint, passage binary"
+    schema = "row bigint, doc_id bigint, start bigint, count bigint, anchor bigint, passage binary"
     cut = _packed(docs).join(shared, "row").select("row", "doc_id", "packed", "anchors").mapInArrow(_passages, schema)
-    one, other = F.xxhash64("passage").alias("one"), F.xxhash64(F.lit(1), "passage").alias("other")
-    cut = stored(cut.select("*", one, other), "passages")
-    strings = (F.octet_length("passage") - (LENGTH - 1)).cast("long")
-    different = cut.groupBy("one", "other", "anchor", "passage").agg(F.min("doc_id").alias("first_doc"))
-    different = stored(different, "different-passages")
-    size = different.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
-    part = F.pmod(F.xxhash64("anchor"), F.lit(max(1, size // PASSAGE_BYTES_AT_ONCE)))
-    earlier = different.groupBy(part.alias("part")).applyInArrow(_earlier, "one bigint, other bigint, offset bigint, count bigint")
-    placed = cut.select("row", "doc_id", "start", "one", "other", strings.alias("count")).join(
-        different.select("one", "other", "first_doc"), ["one", "other"]
-    )
-    later = placed.where("doc_id > first_doc").select("row", "start", "count")
-    first = placed.where("doc_id = first_doc").drop("count").join(earlier, ["one", "other"])
-    return later.union(first.select("row", (F.col("start") + F.col("offset")).alias("start"), "count"))
+    # What is decided already goes along with any partition.
+    key = F.when(F.col("passage").isNull(), F.col("row")).otherwise(F.col("anchor"))
+    part = F.pmod(F.xxhash64(key), F.lit(max(1, size // TEXT_BYTES_AT_ONCE)))
+    dealt = cut.select(part.alias("part"), "row", "doc_id", "start", "count", "passage")
+    return dealt.groupBy("part").applyInArrow(_repeated, "row bigint, start bigint, count bigint")
 
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
