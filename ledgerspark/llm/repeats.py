@@ -5,7 +5,7 @@ a smaller id. Equal strings have the same anchor (the smallest hash among their
 shorter substrings), which deals the work out without comparing all with all:
 
 1. Anchors that only one document has are dropped; most text ends here.
-2. The passages around the others are cut out. Equal ones in a batch are settled
+2. The passages around the others are cut out. Equal ones in some rows are settled
    there: only the first document's goes on, so a common passage is no hot spot.
 3. The passages with one anchor meet in one partition. There the suffixes are ranked
    by their first ``LENGTH`` bytes, and equal ranks show what earlier documents have.
@@ -30,7 +30,8 @@ from ledgerspark.operators.joins import bounded_broadcast
 LENGTH = 50
 ANCHOR = 20  # bytes
 ANCHORS_AT_ONCE = 2_000_000
-TEXT_BYTES_AT_ONCE = 16_000_000  # of all texts, for each partition of passages
+TEXT_BYTES_AT_ONCE = 3_000_000  # of all texts, for each partition of passages
+ROWS_AT_ONCE = 2_000
 MAX_BROADCAST_ROWS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -115,11 +116,11 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts out each run of strings with one shared anchor: its ``start``, ``count`` and text.
 
-    Of equal passages in a batch only the first document's stays open. In later
+    Of equal passages among ``ROWS_AT_ONCE`` rows only the first document's stays open. In later
     documents it goes whole, which a null ``passage`` says.
     """
     unpack = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
+    for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
         rows, docs, anchors = batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("anchors")
         found: list[tuple] = []
         first: dict[bytes, int] = {}  # place in found
@@ -211,7 +212,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
+    for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
         texts, copies, spans = batch.column("packed"), batch.column("is_copy").to_pylist(), batch.column("spans")
         out = []
         for text, is_copy, own in zip(texts, copies, spans):
