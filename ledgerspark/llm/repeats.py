@@ -93,12 +93,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     flat = {c: table.column(c).combine_chunks().flatten().to_numpy() for c in ("rows", "sizes", "anchors")}
     _, which, n = np.unique(flat["anchors"], return_inverse=True, return_counts=True)
     shared = n[which] > 1
-    total = np.concatenate([[0], np.cumsum(shared)])
-    ends = np.cumsum(flat["sizes"], dtype=np.int64)
-    counts = total[ends] - total[ends - flat["sizes"]]
-    some = counts > 0
-    bounds = np.concatenate([[0], np.cumsum(counts[some])])
-    return pa.table({"row": flat["rows"][some], "anchors": lists(flat["anchors"][shared], bounds, pa.int64())})
+    return pa.table({"row": np.repeat(flat["rows"], flat["sizes"])[shared], "anchor": flat["anchors"][shared]})
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -127,7 +122,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(pa.array([unpack(x.as_buffer()) for x in batch.column("packed")], pa.binary())):
             for i in range(block.rows):
                 at = block.first + i
-                shared = np.unique(np.concatenate([x.values.to_numpy() for x in anchors[at]]).view(np.uint64))
+                shared = np.unique(anchors[at].values.to_numpy().view(np.uint64))
                 data = block.data[block.bounds[i] : block.bounds[i + 1]]
                 own = window_anchors(data)
                 new = np.flatnonzero(np.diff(own, prepend=~own[:1]))
@@ -143,7 +138,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     elif before < len(found) and docs[at] < found[before][1]:
                         first[passage] = len(found)
                         found[before] = (*found[before][:5], None)
-                    found.append((rows[at], docs[at], a, b - a, key, passage))
+                    if passage is None and found[-1][0] == rows[at] and found[-1][5] is None and sum(found[-1][2:4]) == a:
+                        found[-1] = (*found[-1][:3], b - found[-1][2], key, None)  # one run with the passage before
+                    else:
+                        found.append((rows[at], docs[at], a, b - a, key, passage))
         yield _table(found, ("row", "doc_id", "start", "count", "anchor"), "passage")
 
 
@@ -199,8 +197,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     dealt = docs.select("row", "text").mapInArrow(
         _anchors(parts), "part bigint, rows array<bigint>, sizes array<int>, anchors array<bigint>"
     )
-    shared = dealt.groupBy("part").applyInArrow(_shared_anchors, "row bigint, anchors array<bigint>")
-    shared = shared.groupBy("row").agg(F.collect_list("anchors").alias("anchors"))
+    shared = dealt.groupBy("part").applyInArrow(_shared_anchors, "row bigint, anchor bigint")
+    shared = shared.groupBy("row").agg(F.collect_list("anchor").alias("anchors"))
     schema = "row bigint, doc_id bigint, start bigint, count bigint, anchor bigint, passage binary"
     cut = _packed(docs).join(shared, "row").select("row", "doc_id", "packed", "anchors").mapInArrow(_passages, schema)
     # What is decided already goes along with any partition.
