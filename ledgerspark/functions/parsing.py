@@ -12,9 +12,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-DROP_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+DROP_DATE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 
 # Spellings of a boolean that the return flag accepts, compared in lower case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")

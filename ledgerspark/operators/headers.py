@@ -34,5 +34,5 @@ def header_error(missing_columns) -> F.Column:
     """The run-log message for a file whose header lacks columns."""
     return F.when(
         F.size(missing_columns) > 0,
-        F.concat(F.lit("Schema validation failed: missing columns "), F.array_join(missing_columns, ", ")),
+        F.concat(F.lit("Header lacks "), F.array_join(missing_columns, ", ")),
     )

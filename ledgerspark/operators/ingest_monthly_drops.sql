@@ -42,6 +42,6 @@ SELECT hc.source_file,
   CASE WHEN len(missing_columns) = 0 THEN coalesce(rows_raw, 0) ELSE 0 END AS rows_raw,
   CASE WHEN len(missing_columns) = 0 THEN coalesce(rows_clean, 0) ELSE 0 END AS rows_clean,
   CASE WHEN len(missing_columns) = 0 THEN coalesce(rows_raw, 0) - coalesce(rows_clean, 0) ELSE 0 END AS rows_rejected,
-  CASE WHEN len(missing_columns) = 0 THEN '' ELSE left('Schema validation failed: missing columns ' || array_to_string(missing_columns, ', '), 500) END AS error_message
+  CASE WHEN len(missing_columns) = 0 THEN '' ELSE left('Header lacks ' || array_to_string(missing_columns, ', '), 500) END AS error_message
 FROM hc LEFT JOIN counts ON counts.source_file = hc.source_file
 WHERE hc.source_file NOT IN (SELECT DISTINCT source_file FROM sales_fact WHERE source_file IS NOT NULL)

@@ -498,11 +498,13 @@ def discount_elasticity(view: DataFrame) -> DataFrame:
     base = Window.partitionBy("product_category")
     base_units = F.max(F.when(F.col("discount_pct") == 0, F.col("_units"))).over(base)
     base_n = F.max(F.when(F.col("discount_pct") == 0, F.col("_n_units"))).over(base)
+    whole = "decimal(17,0)"  # products of two counts pass the range of a long
+    wide = lambda name: F.col(name).cast(whole)
     return g.select(
         "product_category",
         "discount_pct",
         "lines",
         round_ratio(F.col("_units"), F.col("_n_units"), 2).alias("avg_units"),
         "revenue",
-        round_ratio(F.col("_units") * base_n, F.col("_n_units") * base_units, 2, times=100).alias("units_index"),
+        round_ratio(wide("_units") * base_n.cast(whole), wide("_n_units") * base_units.cast(whole), 2, times=100).alias("units_index"),
     )

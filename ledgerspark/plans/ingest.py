@@ -78,7 +78,7 @@ def log_message(message: Column) -> Column:
 
 
 def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _run_manifest(files: DataFrame) -> DataFrame:

@@ -70,8 +70,13 @@ def refresh_monthly_analytics(fact: DataFrame, path: str) -> None:
 
 
 def write_quarantine(drops: DataFrame, path: str) -> None:
-    """Appends every rejected raw row (24 strings, file and reason) to the quarantine table at ``path``."""
-    cleaning.quarantine_rejected_rows(drops).write.mode("append").parquet(path)
+    """Writes every rejected raw row (24 strings, file and reason) to the quarantine table at ``path``.
+
+    A file's rows replace those of an earlier run, so running again changes nothing.
+    """
+    rejected = cleaning.quarantine_rejected_rows(drops)
+    once = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    once.partitionBy("source_file").parquet(path)
 
 
 def repair_run_log(spark: SparkSession, wh: Warehouse, *, now: dt.datetime | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def repair_run_log(spark: SparkSession, wh: Warehouse, *, now: dt.datetime | Non
     The clean count is the file's fact rows; the raw count is not known any
     more, so it is logged equal to the clean count (no rejections claimed).
     """
-    run_at = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_at = now or dt.datetime.now(dt.timezone.utc)
     missing = audit.unlogged_loaded_files(wh_tables.read_fact(spark, wh), wh_tables.read_log(spark, wh)).checkpoint(
         eager=True
     )

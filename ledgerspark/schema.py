@@ -40,10 +40,6 @@ RAW_COLUMNS = (
     "payment_method",
 )
 
-RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
-
-# Integer columns of the drop, parsed as plain integers.
-INT_COLUMNS = ("month", "year", "units_sold")
 
 # Money and percent columns of the drop, parsed as decimal(18,2).
 DECIMAL_COLUMNS = (

@@ -67,18 +67,18 @@ def read_drops(
     headers: DataFrame,
     *,
     pattern: str = "*.csv",
-    max_columns: int = 64,
     max_broadcast_files: int = 1_000_000,
 ) -> DataFrame:
     """Raw drop rows (24 string columns and ``source_file``) of the CSV files in ``folder``.
 
-    One pass over all files: lines are read by position (up to
-    ``max_columns`` fields, the header line skipped), each row meets its
+    One pass over all files: lines are read by position (as many fields as the
+    longest header has, the header line skipped), each row meets its
     file's header line (``headers``, one row per file, broadcast when the
     file count is within ``max_broadcast_files``), and every expected column
     is taken from the position its name holds in that header. Absent columns
     are null; extra and reordered columns are handled the same way.
     """
+    max_columns = headers.agg(F.max(F.size(F.split("header", ",", -1)))).first()[0] or 1
     positional = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(max_columns)])
     lines = (
         spark.read.options(**CSV_OPTIONS)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerspark.functions import parsing
 from ledgerspark.operators import cleaning
 from ledgerspark.schema import RAW_COLUMNS
 
@@ -124,5 +126,13 @@ def test_quarantine_table_keeps_all_raw_columns(spark, raw, tmp_path):
     maintenance.write_quarantine(raw, path)
     maintenance.write_quarantine(raw, path)
     kept = spark.read.parquet(path)
-    assert kept.columns == [*RAW_COLUMNS, "source_file", "reason"]
-    assert kept.count() == 2 * cleaning.quarantine_rejected_rows(raw).count()
+    assert sorted(kept.columns) == sorted([*RAW_COLUMNS, "source_file", "reason"])
+    assert kept.count() == cleaning.quarantine_rejected_rows(raw).count()
+
+
+def test_numbers_and_dates_end_with_the_text(spark):
+    """The values are made up to end in a line break."""
+    row = spark.createDataFrame([("12\n", "01-02-2024\n")], "n string, d string").select(
+        F.col("n").rlike(parsing.PLAIN_DECIMAL), F.col("d").rlike(parsing.DROP_DATE)
+    )
+    assert tuple(row.first()) == (False, False)
