@@ -3,8 +3,8 @@
 The model has a closed vocabulary: the most frequent words, and one class for all
 others. Its word counts are small enough for every task. The table of word pairs
 grows with the corpus, so it is partitioned by hash: every text is taken apart into
-pairs, these go to the partition that counts them, and are scored there. What comes
-back is one sum for each document and partition.
+pairs, these go to the partition that counts them, and are scored there. The sums
+come back packed by the block of documents that they belong to.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,18 +68,19 @@ def _pairs(words: np.ndarray, parts: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(places),
+                        pa.array(np.full(len(places), ids[block.first])),
                         lists(ids[block.first + row[new]], by_doc, pa.int64()),
                         lists(counts, by_doc, pa.int32()),
                         lists(code.view(np.int32), by_pair, pa.int32()),
                     ],
-                    names=["part", "docs", "sizes", "pairs"],
+                    names=["part", "home", "docs", "sizes", "pairs"],
                 )
 
     return run
 
 
 def _scored(singles: np.ndarray, total: int):
-    """Scores one partition of the pair table: sums of log scores by document."""
+    """Scores one partition of the pair table: sums of log scores by document, still packed by block."""
 
     def run(table: pa.Table) -> pa.Table:
         flat = {c: table.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "sizes", "pairs")}
@@ -87,11 +89,21 @@ def _scored(singles: np.ndarray, total: int):
         score = np.where(n >= MIN_COUNT, n / np.maximum(singles[before], 1), BACKOFF * singles[word] / total)
         starts = np.cumsum(flat["sizes"], dtype=np.int64) - flat["sizes"]
         sums = np.add.reduceat(np.log(score)[which], starts)
-        return pa.table({"doc_id": flat["docs"], "words": flat["sizes"].astype(np.int64), "log_score": sums})
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(table.column("docs")).to_numpy())])
+        packed = table.select(["home", "docs", "sizes"])
+        return packed.append_column("sums", lists(sums, bounds, pa.float64()))
 
     return run
 
 
+def _gathered(table: pa.Table) -> pa.Table:
+    """One row for each document of some blocks, from the sums of all partitions."""
+    docs, sizes, sums = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "sizes", "sums"))
+    ids, which = np.unique(docs, return_inverse=True)
+    words = np.bincount(which, sizes, len(ids)).astype(np.int64)
+    return pa.table({"doc_id": ids, "words": words, "log_score": np.bincount(which, sums, len(ids))})
+
+
 def scores(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` of every document.
 
@@ -108,8 +120,11 @@ def scores(docs: DataFrame) -> DataFrame:
     singles[OTHER], singles[START] = total - top["n"].sum(), texts_with_words
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     parts = max(1, -(-total // PAIRS_AT_ONCE))
-    dealt = texts.mapInArrow(_pairs(words, parts), "part bigint, docs array<bigint>, sizes array<int>, pairs array<int>")
-    sums = dealt.groupBy("part").applyInArrow(_scored(singles, total), "doc_id bigint, words bigint, log_score double")
+    dealt = texts.mapInArrow(_pairs(words, parts), "part bigint, home bigint, docs array<bigint>, sizes array<int>, pairs array<int>")
+    packed = dealt.groupBy("part").applyInArrow(
+        _scored(singles, total), "home bigint, docs array<bigint>, sizes array<int>, sums array<double>"
+    )
+    sums = packed.groupBy("home").applyInArrow(_gathered, "doc_id bigint, words bigint, log_score double")
     empty = texts.select("doc_id", F.lit(0).cast("long").alias("words"), F.lit(0.0).alias("log_score"))
     summed = sums.union(empty).groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return summed.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
