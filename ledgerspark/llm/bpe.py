@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD_END = "</w>"
 MAX_CACHED_WORDS = 150_000
@@ -139,23 +140,34 @@ def _codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
-def _mapped(df: DataFrame, column: str, kind: str, method: str, vocabulary: str) -> DataFrame:
-    """``df`` with ``column`` replaced by what the codec's ``method`` makes of it."""
-    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    at = df.columns.index(column)
-    arrow = {"binary": pa.binary(), "string": pa.string()}[kind]
+_MAKES = {"encode": ("", T.BinaryType(), pa.binary()), "decode": (b"", T.StringType(), pa.string())}
+
+
+def _with_steps(docs: DataFrame, column: str, steps: dict[str, str], vocabulary: str) -> DataFrame:
+    """``docs`` with a last column for each step: what a codec's method makes of the step before, or of ``column``.
+
+    All steps run in one pass, so each text enters and each task holds the codec once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kept = [c for c in docs.columns if c not in steps]
+    others = F.struct(F.lit(True), *[F.col(f"`{c}`") for c in kept if c != column])
+    packed = docs.select(others.alias("row"), F.col(f"`{column}`").alias("value"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        call = getattr(_codec(shared.value), method)
+        codec = _codec(shared.value)
         for batch in batches:
-            for first in range(0, max(batch.num_rows, 1), ROWS_AT_ONCE):
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
-                made = pa.array([call(x.as_py()) for x in part.column(at)], arrow)
-                columns = [made if i == at else c for i, c in enumerate(part.columns)]
-                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
+                columns = part.columns
+                for method in steps.values():
+                    empty, _, kind = _MAKES[method]
+                    call = getattr(codec, method)
+                    columns.append(pa.array([call(x.as_py() or empty) for x in columns[-1]], kind))
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "value", *steps])
 
-    schema = ", ".join(f"`{f.name}` {kind if i == at else f.dataType.simpleString()}" for i, f in enumerate(df.schema.fields))
-    return df.mapInArrow(run, schema)
+    made = [T.StructField(name, _MAKES[method][1]) for name, method in steps.items()]
+    rows = packed.mapInArrow(run, T.StructType([*packed.schema.fields, *made]))
+    return rows.select(*[(F.col("value") if c == column else F.col(f"row.`{c}`")).alias(c) for c in kept], *steps)
 
 
 def read_vocabulary(path: str) -> str:
@@ -170,22 +182,22 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     A null text counts as empty and gives an empty value. A column of that name
     in ``docs`` is replaced. Repeated rows are encoded row by row.
     """
-    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != ids])
-    packed = docs.select(kept.alias("row"), F.coalesce(F.col(text), F.lit("")).alias("value"))
-    return _mapped(packed, "value", "binary", "encode", vocabulary).select("row.*", F.col("value").alias(ids))
+    return _with_steps(docs, text, {ids: "encode"}, vocabulary)
 
 
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text of its packed token ids in a last column ``text``; null ids give an empty text."""
-    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
-    packed = docs.select(kept.alias("row"), F.coalesce(F.col(ids), F.lit(b"")).alias("value"))
-    return _mapped(packed, "value", "string", "decode", vocabulary).select("row.*", F.col("value").alias(text))
+    return _with_steps(docs, ids, {text: "decode"}, vocabulary)
+
+
+def round_trip(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``docs`` with what :func:`encode` and then :func:`decode` add, in one pass."""
+    return _with_steps(docs, text, {ids: "encode", decoded: "decode"}, vocabulary)
 
 
 def digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Per document: token count and SHA-256 digests of its ids and of the text decoded from them."""
-    ids = encode(docs.select("doc_id", "text"), vocabulary).select("doc_id", "ids")
-    return decode(ids, vocabulary).select(
+    return round_trip(docs.select("doc_id", "text"), vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
