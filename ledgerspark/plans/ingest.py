@@ -14,14 +14,14 @@ One run is a handful of Spark jobs, whatever the number of files:
    report is read back from the log, so it stays what this run recorded.
 
 A file whose header lacks a required column fails without touching the fact.
-If the batch write itself fails, files are retried one by one (in a bounded
-number of groups for very large runs), so only the offending ones are logged
-as load failures.
+If the batch write itself fails, the set of files is halved until each bad
+file stands alone, so only those are logged as load failures.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,22 +44,23 @@ REPORT_COLUMNS = ("source_file", "status", "rows_raw", "rows_clean", "rows_rejec
 # A run's file list is broadcast to the scans when it has at most this many files.
 MAX_BROADCAST_FILES = 1_000_000
 
-# A run with at most this many files prunes fact partitions by name at planning time.
-MAX_LISTED_FILES = 1_000
+logger = logging.getLogger(__name__)
 
 
-def _run_files(spark: SparkSession, wh: Warehouse, passing: DataFrame) -> DataFrame:
-    """The fact rows of the run's files.
+def run_files(spark: SparkSession, wh: Warehouse, names: DataFrame) -> DataFrame:
+    """The fact rows of the named files.
 
-    When the run is small (checked), the file names become a partition filter,
-    so the catalog lists and reads only those partitions; otherwise a
-    broadcast semi-join selects them.
+    The comparison makes the name list selective in Spark's eyes, so the scan
+    reads only those files' partitions.
     """
-    fact = wh_tables.read_fact(spark, wh)
-    few = passing.limit(MAX_LISTED_FILES + 1).collect()
-    if len(few) <= MAX_LISTED_FILES:
-        return fact.filter(F.col("source_file").isin([r.source_file for r in few]))
-    return fact.join(passing, "source_file", "left_semi")
+    listed = bounded_broadcast(names.filter(F.col("source_file") >= ""), MAX_BROADCAST_FILES)
+    return wh_tables.read_fact(spark, wh).join(listed, "source_file", "left_semi")
+
+
+def _between_names(drops: DataFrame, names: DataFrame) -> DataFrame:
+    """Raw rows from the first to the last of the named files, so that a scan can skip the row groups of others."""
+    first, last = names.agg(F.min("source_file"), F.max("source_file")).first()
+    return drops.filter(F.col("source_file").between(F.lit(first), F.lit(last)))
 
 
 def pending_files(files: DataFrame, fact: DataFrame) -> DataFrame:
@@ -105,37 +106,32 @@ def _write_clean(
 def _write_with_retries(
     spark: SparkSession, wh: Warehouse, drops: DataFrame, passing: DataFrame, loaded_at: dt.datetime, force: bool
 ) -> DataFrame:
-    """Writes the run's clean rows; if the batch fails, retries in groups so only the offenders fail.
+    """Writes the run's clean rows; if that fails, halves the set of files until each bad file stands alone.
 
-    A run of at most ``MAX_LISTED_FILES`` files retries file by file; a larger
-    one retries in that many groups of files (by a hash of the name), and a
-    failing group marks each of its files. A failed job commits nothing, so a
-    retry cannot double rows. Returns ``(source_file, load_error)`` per failed file.
+    A failed job commits nothing, so a retry cannot double rows. If even a
+    write without rows fails, the fault is not in the files, and the error is
+    raised. Returns ``(source_file, load_error)`` per failed file.
     """
-    none = spark.createDataFrame([], "source_file string, load_error string")
-    try:
-        _write_clean(spark, wh, drops, passing, loaded_at, force)
-        return none
-    except Exception:
-        pass
-    names = [r.source_file for r in passing.limit(MAX_LISTED_FILES + 1).collect()]
-    if len(names) <= MAX_LISTED_FILES:
-        failed = []
-        for name in names:
-            try:
-                _write_clean(spark, wh, drops, passing.filter(F.col("source_file") == F.lit(name)), loaded_at, force)
-            except Exception as exc:
-                failed.append((name, f"Load error: {exc}"))
-        return spark.createDataFrame(failed, none.schema) if failed else none
-    bucket = F.pmod(F.xxhash64("source_file"), F.lit(MAX_LISTED_FILES))
-    failed_groups = []
-    for g in range(MAX_LISTED_FILES):
+    code = F.xxhash64("source_file")
+    failed = []
+    halves = [(0, 0)]  # files whose hash starts with so many bits of this value
+    while halves:
+        bits, value = halves.pop()
+        part = passing.filter(F.shiftrightunsigned(code, 64 - bits) == F.lit(value)) if bits else passing
+        names = [r.source_file for r in part.select("source_file").distinct().limit(2).collect()]
+        if not names:
+            continue
         try:
-            _write_clean(spark, wh, drops, passing.filter(bucket == F.lit(g)), loaded_at, force)
+            _write_clean(spark, wh, drops, part, loaded_at, force)
         except Exception as exc:
-            failed_groups.append((g, f"Load error: {exc}"))
-    groups = spark.createDataFrame(failed_groups, "_group long, load_error string")
-    return passing.withColumn("_group", bucket).join(F.broadcast(groups), "_group").select("source_file", "load_error")
+            if not bits:
+                logger.warning("Writing all files at once failed; looking for the bad ones: %s", exc)
+                _write_clean(spark, wh, drops, passing.limit(0), loaded_at, force)
+            if len(names) == 1:
+                failed.append((names[0], f"Load error: {exc}"))
+            else:
+                halves += [(bits + 1, 2 * value), (bits + 1, 2 * value + 1)]
+    return spark.createDataFrame(failed, "source_file string, load_error string")
 
 
 def load_files(
@@ -158,17 +154,18 @@ def load_files(
     require_checkpoint_dir(spark)
     loaded_at = now or _utc_now()
     # Only the listed files matter: a short list prunes the fact to their partitions.
-    todo = files if force else pending_files(files, _run_files(spark, wh, files.select("source_file")))
+    todo = files if force else pending_files(files, run_files(spark, wh, files.select("source_file")))
     manifest = _run_manifest(todo).checkpoint(eager=True)
 
     passing = bounded_broadcast(manifest.filter("passed").select("source_file"), MAX_BROADCAST_FILES)
+    drops = _between_names(drops, passing)
     errors = _write_with_retries(spark, wh, drops, passing, loaded_at, force).checkpoint(eager=True)
 
     stamp = F.lit(loaded_at).cast("timestamp")
     # Rows of this load only: the run's partitions, and within them the row
     # groups whose load-time statistics match.
     written = (
-        _run_files(spark, wh, passing)
+        run_files(spark, wh, passing)
         .filter(F.col("loaded_at") == stamp)
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("rows_clean"))
@@ -179,7 +176,7 @@ def load_files(
     if force:
         # Successful files that still hold rows but got none from this load.
         stale = (
-            _run_files(spark, wh, passing)
+            run_files(spark, wh, passing)
             .select("source_file")
             .distinct()
             .join(written, "source_file", "left_anti")
@@ -254,6 +251,23 @@ def reload_drops_forced(
     return load_files(spark, wh, files, drops, force=True, now=now)
 
 
+def log_written_files(spark: SparkSession, wh: Warehouse, files: DataFrame, drops: DataFrame) -> None:
+    """Logs a success for each of ``files`` that is in the fact, as a crash before the log append leaves it."""
+    written = run_files(spark, wh, files.select("source_file")).groupBy("source_file")
+    written = written.agg(F.count("*").alias("rows_clean")).checkpoint(eager=True)
+    if written.isEmpty():
+        return
+    raw = _between_names(drops, written).groupBy("source_file").agg(F.count("*").alias("rows_raw"))
+    attempts = written.join(raw, "source_file", "left").select(
+        "source_file",
+        F.lit(STATUS_SUCCESS).alias("status"),
+        F.coalesce("rows_raw", "rows_clean").alias("rows_raw"),
+        "rows_clean",
+        F.lit("").alias("error_message"),
+    )
+    append_run_log(spark, wh, attempts, _utc_now())
+
+
 def ingest_folder(
     spark: SparkSession,
     wh: Warehouse,
@@ -263,18 +277,38 @@ def ingest_folder(
     force: bool = False,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Loads the CSV drop files landed in ``folder``: discovers them, reads each header, reads rows by name, loads.
+    """Loads the CSV drop files landed in ``folder`` and returns the per-file report of those it tried.
 
-    An empty folder loads nothing. Files without bytes are not listed by
-    Spark's file sources; a landing manifest passed to :func:`load_files`
-    records them instead.
+    Only files that the fact lacks are opened (all, with ``force``). A file
+    without bytes has no header and fails; an empty folder loads nothing.
     """
-    listed = drop_files.list_drops(spark, folder, pattern)
-    if listed.limit(1).count() == 0:
+    landed = drop_files.landed_files(spark, folder, pattern)
+    todo = landed if force else pending_files(landed, run_files(spark, wh, landed.select("source_file")))
+    paths = [r.path for r in todo.select("path").collect()]
+    if not paths:
         return spark.createDataFrame(
             [], "source_file string, status string, rows_raw long, rows_clean long, rows_rejected long, error_message string"
         )
-    found = drop_files.read_headers(spark, folder, pattern)
-    manifest = listed.join(found.select("path", "header"), "path", "left").select("source_file", "header")
-    rows = drop_files.read_drops(spark, folder, found, pattern=pattern)
-    return load_files(spark, wh, manifest, rows, force=force, now=now)
+    found = drop_files.read_headers(spark, paths).checkpoint(eager=True)
+    manifest = todo.join(found.select("source_file", "header"), "source_file", "left").select("source_file", "header")
+    return load_files(spark, wh, manifest, drop_files.read_drops(spark, paths, found), force=force, now=now)
+
+
+def load_drop_folder(
+    spark: SparkSession, wh: Warehouse, folder: str, *, pattern: str = "*.csv", force: bool = False
+) -> DataFrame:
+    """Loads a folder as :func:`ingest_folder` does and returns the run's totals.
+
+    Always three rows: ``processed``, ``skipped`` (already in the fact) and
+    ``failed`` files, with the rows read, loaded and rejected.
+    """
+    landed = drop_files.landed_files(spark, folder, pattern).select("source_file")
+    report = ingest_folder(spark, wh, folder, pattern=pattern, force=force)
+    tried = F.when(F.col("status") == STATUS_SUCCESS, "processed").otherwise("failed")
+    outcomes = landed.join(report, "source_file", "left").select(
+        F.when(F.col("status").isNull(), "skipped").otherwise(tried).alias("outcome"), "rows_raw", "rows_clean", "rows_rejected"
+    )
+    each = spark.createDataFrame([("processed",), ("skipped",), ("failed",)], "outcome string")
+    files = F.count("*").alias("files")
+    rows = [F.sum(c).alias(c) for c in ("rows_raw", "rows_clean", "rows_rejected")]
+    return each.join(outcomes.groupBy("outcome").agg(files, *rows), "outcome", "left").na.fill(0)

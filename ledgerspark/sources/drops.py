@@ -12,6 +12,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,14 @@ def list_drops(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     return files.orderBy("source_file")
 
 
-def read_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def landed_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """``path`` and ``source_file`` of every file in ``folder`` that matches ``pattern``, also of files without bytes."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).inputFiles()
+    named = [(path, path.rsplit("/", 1)[-1]) for path in map(unquote, files)]
+    return spark.createDataFrame(named, "path string, source_file string")
+
+
+def read_headers(spark: SparkSession, folder: str | list[str], pattern: str = "*.csv") -> DataFrame:
     """The first line of each file (``source_file``, ``path``, ``header``) with quotes and carriage returns removed."""
     lines = (
         spark.read.option("pathGlobFilter", pattern)
@@ -63,7 +72,7 @@ def read_headers(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
 
 def read_drops(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     headers: DataFrame,
     *,
     pattern: str = "*.csv",

@@ -7,15 +7,15 @@ order. Every micro-batch loads its files with the batch load of
 
 * progress is durable twice over: the stream checkpoint records which notices
   were consumed, and the run log records every file attempted;
-* a micro-batch replayed after a crash skips files that already have a log
-  row, and the load itself skips files whose rows are already in the fact,
-  so a restart neither loses nor repeats rows;
-* a file with a bad header is logged as failed once and never retried.
-
-Running monthly revenue is a separate streaming aggregation over the fact's
-files (which this stream only ever appends), with its state in its own
-checkpoint; each trigger publishes a full snapshot of the small result. Alerts are
-derived from the run-log rows of each batch and appended once per file.
+* a micro-batch replayed after a crash skips files that the log settles, and
+  only logs files whose rows are already in the fact, so a restart neither
+  loses nor repeats rows;
+* a file with a bad header is logged as failed once and never retried; one
+  that failed to load is tried again with the next batch.
+
+Running monthly revenue follows the run log: for each file loaded, its totals
+by month replace those of an earlier load. Alerts are derived from the run-log
+rows of all files of a batch and appended once per file.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions import round_ratio
-from ledgerspark.plans import ingest
+from ledgerspark.plans import ingest, maintenance
 from ledgerspark.plans import warehouse as wh_tables
-from ledgerspark.plans.warehouse import FACT_STORED_COLUMNS, Warehouse
-from ledgerspark.schema import FACT_SCHEMA, STATUS_FAILED, STATUS_SUCCESS
+from ledgerspark.plans.warehouse import Warehouse
+from ledgerspark.schema import LOG_SCHEMA, STATUS_FAILED, STATUS_LOAD_FAILED, STATUS_SUCCESS
 
 ARRIVAL_SCHEMA = T.StructType(
     [
@@ -98,15 +98,30 @@ def _append_new_alerts(spark: SparkSession, alerts: DataFrame, alerts_path: str)
 
 
 def load_batch(
-    spark: SparkSession, arrivals: DataFrame, drops: DataFrame, wh: Warehouse, alerts_path: str | None = None
+    spark: SparkSession,
+    arrivals: DataFrame,
+    drops: DataFrame,
+    wh: Warehouse,
+    alerts_path: str | None = None,
+    landed: DataFrame | None = None,
 ) -> None:
-    """Loads the files of one micro-batch of arrival notices; safe to replay."""
-    logged = wh_tables.read_log(spark, wh).select("source_file")
-    todo = arrivals.join(logged, "source_file", "left_anti")
-    report = ingest.load_files(spark, wh, todo, drops, force=False)
+    """Loads the files of one micro-batch of arrival notices; safe to replay after a stop at any point.
+
+    A success or a bad header settles a file. With ``landed``, all notices so
+    far, files that failed to load in an earlier batch are tried again.
+    """
+    log, status = wh_tables.read_log(spark, wh), F.col("status")
+    if landed is not None:
+        again = log.filter(status == STATUS_LOAD_FAILED).select("source_file")
+        arrivals = arrivals.unionByName(landed.join(again, "source_file", "left_semi"))
+    arrivals = arrivals.dropDuplicates(["source_file"]).checkpoint(eager=True)
+    settled = log.filter(status.isin(STATUS_SUCCESS, STATUS_FAILED)).select("source_file")
+    todo = arrivals.join(settled, "source_file", "left_anti").checkpoint(eager=True)
+    if not todo.isEmpty():
+        ingest.log_written_files(spark, wh, todo, drops)
+        ingest.load_files(spark, wh, todo, drops)
     if alerts_path:
-        log_rows = wh_tables.read_log(spark, wh).join(report.select("source_file"), "source_file", "left_semi")
-        _append_new_alerts(spark, alerts_from_log(log_rows, arrivals), alerts_path)
+        _append_new_alerts(spark, alerts_from_log(wh_tables.read_log(spark, wh), arrivals), alerts_path)
 
 
 def start_drop_ingest(
@@ -117,28 +132,28 @@ def start_drop_ingest(
     checkpoint_location: str,
     *,
     alerts_path: str | None = None,
+    landing: str | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Starts the stream that loads arriving drop files into the warehouse (and raises alerts)."""
+    """Starts the stream that loads arriving drop files into the warehouse (and raises alerts).
+
+    ``landing`` names the folder of the notices; without it, files that failed to load wait for a new notice.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(batch.sparkSession, batch, drops, wh, alerts_path)
+        session = batch.sparkSession
+        landed = session.read.schema(ARRIVAL_SCHEMA).parquet(landing) if landing else None
+        load_batch(session, batch, drops, wh, alerts_path, landed)
 
     writer = arrivals.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
-def fact_file_stream(spark: SparkSession, fact_location: str) -> DataFrame:
-    """The fact's data files as a stream of rows (the load stream only appends to the fact)."""
-    stored = T.StructType([FACT_SCHEMA[c] for c in FACT_STORED_COLUMNS])
-    return spark.readStream.schema(stored).parquet(fact_location)
-
-
-def monthly_revenue_totals(fact_rows: DataFrame) -> DataFrame:
-    """Revenue, lines and returns per month of the sale date (a streaming aggregation when the input streams)."""
-    return fact_rows.groupBy("yearmonth").agg(
+def monthly_totals(fact_rows: DataFrame) -> DataFrame:
+    """Revenue, lines and returns of each file by month of the sale date."""
+    return fact_rows.groupBy("source_file", "yearmonth").agg(
         F.sum("net_revenue").alias("revenue"),
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(F.col("return_flag")).alias("returns"),
@@ -147,41 +162,48 @@ def monthly_revenue_totals(fact_rows: DataFrame) -> DataFrame:
 
 def start_monthly_revenue(
     spark: SparkSession,
-    fact_location: str,
+    wh: Warehouse,
+    log_location: str,
     result_path: str,
     checkpoint_location: str,
     *,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Starts the running monthly totals; each trigger publishes a full snapshot (one row per month).
+    """Starts the running monthly totals, which follow the run log's files in ``log_location``.
 
-    Snapshots are partitions of ``result_path`` keyed by batch id; a replayed
-    batch replaces only its own snapshot. :func:`latest_monthly_revenue` reads
-    the newest one.
+    Each trigger writes the totals of the files loaded since the last one, as a
+    partition of ``result_path`` keyed by batch id; a replayed batch replaces
+    its own. A file's newest totals count (:func:`latest_monthly_revenue`).
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        loaded = batch.filter(F.col("status") == STATUS_SUCCESS).select("source_file").distinct().checkpoint(eager=True)
+        rows = maintenance.latest_load_rows(ingest.run_files(session, wh, loaded))
+        # A file that is now empty keeps one row without a month, which replaces its earlier totals.
         (
-            batch.withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
+            loaded.join(monthly_totals(rows), "source_file", "left")
+            .withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(SNAPSHOT)
             .parquet(result_path)
         )
 
-    totals = monthly_revenue_totals(fact_file_stream(spark, fact_location))
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_location)
-    )
+    log = spark.readStream.schema(LOG_SCHEMA).parquet(log_location)
+    writer = log.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def latest_monthly_revenue(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest published snapshot of the running monthly totals."""
-    snapshots = spark.read.parquet(result_path)
-    newest = snapshots.select(F.max(SNAPSHOT)).scalar()
-    return snapshots.filter(F.col(SNAPSHOT) == newest).drop(SNAPSHOT)
+    """Revenue, transactions and returns by month, from the newest totals of each file."""
+    totals = spark.read.parquet(result_path)
+    newest = totals.groupBy("source_file").agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+    return (
+        totals.join(newest, ["source_file", SNAPSHOT])
+        .filter(F.col("yearmonth").isNotNull())
+        .groupBy("yearmonth")
+        .agg(*(F.sum(c).alias(c) for c in ("revenue", "transactions", "returns")))
+    )

@@ -93,7 +93,7 @@ def test_ingest_folder(spark, tmp_path):
     assert report["2024_01_sales_a.csv"].status == "SUCCESS" and report["2024_01_sales_a.csv"].rows_raw == 2
     assert report["2024_01_sales_a.csv"].rows_clean == 1  # the two lines are equal
     assert report["2024_01_sales_b.csv"].status == "SUCCESS" and report["2024_01_sales_e.csv"].status == "SUCCESS"
-    assert report["2024_01_sales_c.csv"].status == "FAILED" and "2024_01_sales_d.csv" not in report
+    assert report["2024_01_sales_c.csv"].status == "FAILED" and report["2024_01_sales_d.csv"].status == "FAILED"  # no bytes
     fact = wh_tables.read_fact(spark, wh).collect()
     assert {r.unit_price for r in fact} == {Decimal("25.00")} and len(fact) == 3
 
@@ -135,3 +135,16 @@ def test_ingest_of_an_empty_folder_does_nothing(spark, tmp_path):
     wh = wh_tables.create_tables(spark, f"efact_{tag}", f"elog_{tag}", str(tmp_path / "wh"))
     assert ingest.ingest_folder(spark, wh, str(landing)).count() == 0
     assert wh_tables.read_log(spark, wh).count() == 0
+
+
+def test_folder_totals_count_processed_skipped_and_failed_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _write_drops(landing)
+    tag = tmp_path.name.replace("-", "_")[-20:]
+    wh = wh_tables.create_tables(spark, f"tfact_{tag}", f"tlog_{tag}", str(tmp_path / "wh"))
+    first = {r.outcome: tuple(r)[1:] for r in ingest.load_drop_folder(spark, wh, str(landing)).collect()}
+    assert first == {"processed": (3, 5, 3, 2), "skipped": (0, 0, 0, 0), "failed": (2, 0, 0, 0)}
+    again = {r.outcome: tuple(r)[1:] for r in ingest.load_drop_folder(spark, wh, str(landing)).collect()}
+    assert again == {"processed": (0, 0, 0, 0), "skipped": (3, 0, 0, 0), "failed": (2, 0, 0, 0)}
+    assert wh_tables.read_fact(spark, wh).count() == 3

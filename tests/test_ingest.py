@@ -154,18 +154,17 @@ def test_run_log_repair_logs_unlogged_files(spark, wh, inputs):
     assert maintenance.repair_run_log(spark, wh).count() == 0
 
 
-def test_large_runs_retry_in_groups(spark, wh, inputs, monkeypatch):
-    files, drops = inputs
-    # With a limit of one listed file, the two good files share one retry group.
-    monkeypatch.setattr(ingest, "MAX_LISTED_FILES", 1)
-    failing = drops.withColumn(
-        "transaction_id",
-        F.when(F.col("source_file") == "f2.csv", F.raise_error(F.lit("unreadable block"))).otherwise(F.col("transaction_id")),
-    )
-    report = {r.source_file: r for r in ingest.ingest_monthly_drops(spark, wh, files, failing).collect()}
-    assert report["f1.csv"].status == "LOAD_FAILED" and report["f2.csv"].status == "LOAD_FAILED"
-    assert report["empty.csv"].status == "LOAD_FAILED" and report["bad.csv"].status == "FAILED"
-    assert _fact_counts(spark, wh) == {}
+def test_bad_files_among_many_fail_alone(spark, wh, inputs):
+    _, drops = inputs
+    names = [f"m{i}.csv" for i in range(12)]
+    files = spark.createDataFrame([(n, HEADER) for n in names], "source_file string, header string")
+    rows = spark.createDataFrame([_raw_row(n, f"T-{n}") for n in names], drops.schema)
+    bad = F.col("source_file").isin("m3.csv", "m8.csv")
+    # Made-up failure: reading a row of two of the files raises.
+    failing = rows.withColumn("transaction_id", F.when(bad, F.raise_error(F.lit("unreadable block"))).otherwise(F.col("transaction_id")))
+    report = {r.source_file: r.status for r in ingest.ingest_monthly_drops(spark, wh, files, failing).collect()}
+    assert {n for n, status in report.items() if status == "LOAD_FAILED"} == {"m3.csv", "m8.csv"}
+    assert set(_fact_counts(spark, wh)) == set(names) - {"m3.csv", "m8.csv"}
 
 
 def test_tables_are_listed_and_stamp_their_load_time(spark, wh):

@@ -50,8 +50,9 @@ def test_a_small_run_reads_only_its_own_fact_partitions(spark, sf01, tmp_path):
     wh = wh_tables.create_tables(spark, f"pfact_{tag}", f"plog_{tag}", str(tmp_path / "wh"))
     wh_tables.seed_fact(tables.sales_fact(spark, sf01), wh)
     run = spark.createDataFrame([("2022_01_sales_b00000.csv",)], "source_file string")
-    files = ingest._run_files(spark, wh, run).inputFiles()
-    assert files and all("source_file=2022_01_sales_b00000.csv" in f for f in files)
+    rows = ingest.run_files(spark, wh, run)
+    assert rows.count() > 0
+    assert "dynamicpruning" in rows._jdf.queryExecution().executedPlan().toString().lower()
 
 
 def test_broadcast_only_within_the_checked_bound(spark):
