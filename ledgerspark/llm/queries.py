@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.llm import bpe, fluency, language, lines, minhash, mixing, pages, quality, repeats, vectors
+from ledgerspark.llm.durable import stored
+
+MIN_RECALL = 0.98  # of the links between embeddings, below which the result comes with a warning
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +48,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Links and near-duplicate component of every embedding."""
-    return vectors.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    """Links and near-duplicate component of every embedding, with a warning if an audit misses too many links."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    found = stored(vectors.near_duplicates(embeddings), "near-vectors")
+    recall = vectors.audited_recall(embeddings, found)
+    if recall < MIN_RECALL:
+        warnings.warn(f"only {recall:.1%} of the audited links between embeddings were found")
+    return found
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,9 @@ Every vector goes to the shards of its nearest centroids. Each shard links its
 vectors to near ones, pruned so that the links point in different directions, and
 to some far ones. The lists of a vector from all its shards are united. Then each
 vector is searched for in its home shard: greedily from the medoid, and on from
-everything in range until nothing new is in range. Cosines of what is found are
+everything in range until nothing new is in range. The search goes on in the home
+shards of all that it found, until these lead to no further shard. Each shard counts
+only the vectors at home there, so none counts twice. Cosines of what is found are
 verified in double precision.
 
 Equal vectors are one vertex. Centroids come from a sample of ``SAMPLE_ROWS``.
@@ -72,7 +74,7 @@ def centroids(vectors: DataFrame, rows: int, seed: int = 7) -> np.ndarray:
 
 
 def sharded(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each vector once for each of its shards, with ``home`` true in the nearest."""
+    """Each vector once for each of its shards, with the nearest of them as ``home``."""
     each = min(SHARDS_EACH, len(centres))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,12 +82,11 @@ def sharded(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
             if batch.num_rows:
                 near = np.argsort(-(_matrix(batch.column("vector")) @ centres.T), axis=1, kind="stable")[:, :each]
                 at = pa.array(np.repeat(np.arange(batch.num_rows), each))
-                home = np.tile(np.arange(each) == 0, batch.num_rows)
-                columns = [pa.array(near.ravel()), pa.array(home), *(batch.column(c).take(at) for c in ("id", "copies", "vector"))]
+                columns = [pa.array(near.ravel()), pa.array(np.repeat(near[:, 0], each)), *(batch.column(c).take(at) for c in ("id", "copies", "vector"))]
                 yield pa.RecordBatch.from_arrays(columns, names=["shard", "home", "id", "copies", "vector"])
 
     return vectors.select("id", "copies", "vector").mapInArrow(
-        run, "shard bigint, home boolean, id bigint, copies bigint, vector array<double>"
+        run, "shard bigint, home bigint, id bigint, copies bigint, vector array<double>"
     )
 
 
@@ -122,11 +123,13 @@ def _linked_shard(table: pa.Table) -> pa.Table:
     return pa.table({"id": ids[np.concatenate([a, b])], "neighbour": ids[np.concatenate([b, a])]})
 
 
-def _expanded(points: np.ndarray, starts: np.ndarray, links: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(query row, vertex) pairs in range, from a greedy search by all queries at once."""
-    seen = np.zeros((len(queries), len(points)), bool)
+def _expanded(
+    points: np.ndarray, starts: np.ndarray, links: np.ndarray, asked: np.ndarray, entries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query row, vertex) pairs in range, from a greedy search by all ``asked`` vectors at once."""
+    seen = np.zeros((len(asked), len(points)), bool)
     medoid = int((points @ points.mean(axis=0)).argmax())
-    row = np.arange(len(queries))
+    row = np.arange(len(asked))
 
     def visit(rows: np.ndarray, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The links of the given vertices not seen yet by these rows, with their cosines."""
@@ -136,13 +139,13 @@ def _expanded(points: np.ndarray, starts: np.ndarray, links: np.ndarray, queries
         code = code[~seen.ravel()[code]]
         seen.ravel()[code] = True
         rows, vertices = code // len(points), code % len(points)
-        return rows, vertices, np.einsum("ij,ij->i", points[queries[rows]], points[vertices])
+        return rows, vertices, np.einsum("ij,ij->i", asked[rows], points[vertices])
 
     # Greedy steps: each query goes on from its best vertex not yet expanded, among its BEAM best.
-    best = np.full((len(queries), len(points)), -2, np.float32)
-    best[row, medoid], best[row, queries] = points[queries] @ points[medoid], 1
-    seen[row, medoid] = seen[row, queries] = True
-    values, done = best.copy(), np.zeros(len(queries), bool)
+    best = np.full((len(asked), len(points)), -2, np.float32)
+    best[row, medoid], best[row, entries] = asked @ points[medoid], np.einsum("ij,ij->i", asked, points[entries])
+    seen[row, medoid] = seen[row, entries] = True
+    values, done = best.copy(), np.zeros(len(asked), bool)
     for _ in range(BEAM):
         at = best.argmax(axis=1)
         done |= best[row, at] <= -2
@@ -165,39 +168,85 @@ def _expanded(points: np.ndarray, starts: np.ndarray, links: np.ndarray, queries
     return rows, vertices
 
 
-def _searched_shard(table: pa.Table) -> pa.Table:
-    """Links of the vectors at home in a shard: how many, and one to the smallest id of their group here."""
+def _searched_shard(table: pa.Table, asked: pa.Table) -> pa.Table:
+    """What the ``asked`` vectors find in a shard, in rows of two kinds.
+
+    Rows with ``least`` link an id to the smallest id of its group here, and give an
+    asked one the number of its ``links`` to vectors at home here. Rows with ``shard``
+    name a further shard to ask for an id, and a vector there to ``enter`` by.
+    """
+    if not len(asked) or not len(table):
+        return pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "least", "shard", "enter")})
     table = table.sort_by("id")
-    ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
+    ids, copies, homes = (table.column(c).to_numpy() for c in ("id", "copies", "home"))
+    here = table.column("shard")[0].as_py()
     exact = _matrix(table.column("vector"))
+    points = exact.astype(np.float32)
     lists = table.column("neighbours").combine_chunks()
     sizes = np.diff(lists.offsets.to_numpy())
     names = lists.flatten().to_numpy()
     at = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
-    here = ids[at] == names
-    links, owner = at[here], np.repeat(np.arange(len(ids)), sizes)[here]
+    inside = ids[at] == names
+    links, owner = at[inside], np.repeat(np.arange(len(ids)), sizes)[inside]
     starts = np.searchsorted(owner, np.arange(len(ids) + 1))
-    home = np.flatnonzero(table.column("home").to_numpy())
-    count, least = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    pairs = []
-    for first in range(0, len(home), 500):
-        queries = home[first : first + 500]
-        rows, vertices = _expanded(exact.astype(np.float32), starts, links, queries)
-        a, b = queries[rows], vertices
-        for part in range(0, len(a), PAIRS_AT_ONCE):
-            x, y = a[part : part + PAIRS_AT_ONCE], b[part : part + PAIRS_AT_ONCE]
-            near = (x != y) & (np.einsum("ij,ij->i", exact[x], exact[y]) >= MIN_COSINE)
+    askers, vectors = asked.column("id").to_numpy(), _matrix(asked.column("vector"))
+    entries = np.searchsorted(ids, asked.column("enter").to_numpy())
+    nodes = np.unique(np.concatenate([ids, askers]))
+    asker_node, id_node = np.searchsorted(nodes, askers), np.searchsorted(nodes, ids)
+    count, least = np.zeros(len(askers), np.int64), np.arange(len(nodes))
+    pairs, onward = [np.zeros((2, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+    for first in range(0, len(askers), 500):
+        part = slice(first, first + 500)
+        rows, vertices = _expanded(points, starts, links, vectors[part].astype(np.float32), entries[part])
+        rows += first
+        away = np.stack([rows, homes[vertices], vertices])[:, homes[vertices] != here]
+        _, once = np.unique(away[:2], axis=1, return_index=True)
+        onward.append(away[:, once])
+        for begin in range(0, len(rows), PAIRS_AT_ONCE):
+            x, y = rows[begin : begin + PAIRS_AT_ONCE], vertices[begin : begin + PAIRS_AT_ONCE]
+            near = (homes[y] == here) & (askers[x] != ids[y])
+            x, y = x[near], y[near]
+            near = np.einsum("ij,ij->i", vectors[x], exact[y]) >= MIN_COSINE
             np.add.at(count, x[near], copies[y[near]])
-            pairs.append(np.stack([x[near], y[near]]))
-    a, b = np.hstack(pairs) if pairs else np.zeros((2, 0), np.int64)
+            pairs.append(np.stack([asker_node[x[near]], id_node[y[near]]]))
+    a, b = np.hstack(pairs)
     before = None
     while before is None or (before != least).any():  # spreads the smallest position over each group
         before = least.copy()
         np.minimum.at(least, a, before[b])
         np.minimum.at(least, b, least[a])
-    used = np.unique(np.concatenate([home, b]))
-    own = np.isin(used, home)
-    return pa.table({"id": ids[used], "links": pa.array(count[used], mask=~own), "least": ids[least[used]]})
+    others = np.setdiff1d(b, asker_node)
+    rows, shards, vertices = np.hstack(onward)
+    nulls = lambda n: pa.nulls(n, pa.int64())
+    return pa.concat_tables(
+        pa.table(dict(zip(("id", "links", "least", "shard", "enter"), columns)))
+        for columns in (
+            (askers, count, nodes[least[asker_node]], nulls(len(askers)), nulls(len(askers))),
+            (nodes[others], nulls(len(others)), nodes[least[others]], nulls(len(others)), nulls(len(others))),
+            (askers[rows], nulls(len(rows)), nulls(len(rows)), shards, ids[vertices]),
+        )
+    )
+
+
+def _searched(members: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The link rows of ``_searched_shard`` for all vectors, each asked in every shard that its search leads to."""
+    lists = members.join(graph, "id", "left").withColumn("neighbours", F.coalesce("neighbours", F.array().cast("array<bigint>")))
+    shards = stored(lists, "shard-graphs")
+    asked = members.where("shard = home").select("id", "shard", F.col("id").alias("enter"))
+    done, links = asked.select("id", "shard"), None
+    while True:
+        queries = asked.join(vectors.select("id", "vector"), "id")
+        found = shards.groupBy("shard").cogroup(queries.groupBy("shard")).applyInArrow(
+            _searched_shard, "id bigint, links bigint, least bigint, shard bigint, enter bigint"
+        )
+        found = stored(found, "vector-links")
+        own = found.where("least IS NOT NULL").select("id", "links", "least")
+        links = own if links is None else links.union(own)
+        onward = found.where("shard IS NOT NULL").groupBy("id", "shard").agg(F.min("enter").alias("enter"))
+        asked = stored(onward.join(done, ["id", "shard"], "left_anti"), "asked")
+        if asked.isEmpty():
+            return links
+        done = done.union(asked.select("id", "shard"))
 
 
 def near_duplicates(embeddings: DataFrame) -> DataFrame:
@@ -212,10 +261,9 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     members = stored(sharded(vectors, centroids(vectors, vectors.count())), "shards")
     near = members.groupBy("shard").applyInArrow(_linked_shard, "id bigint, neighbour bigint")
     graph = stored(near.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours")), "neighbours")
-    lists = members.join(graph, "id", "left").withColumn("neighbours", F.coalesce("neighbours", F.array().cast("array<bigint>")))
-    found = stored(lists.groupBy("shard").applyInArrow(_searched_shard, "id bigint, links bigint, least bigint"), "vector-links")
+    found = _searched(members, graph, vectors)
     groups = components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
-    links = found.where("links IS NOT NULL").select("id", "links")
+    links = found.where("links IS NOT NULL").groupBy("id").agg(F.sum("links").alias("links"))
     of_vector = vectors.join(links, "id").join(groups, "id", "left").select(
         F.col("embedding").alias("same"),
         (F.col("links") + F.col("copies") - 1).alias("n_links"),
