@@ -6,8 +6,9 @@ counts in how many distinct documents of its host each line stands, takes lines
 above the limit out, and rejects documents that are depleted without them.
 
 Copies of one document are no evidence of boilerplate. So documents are told
-apart by an anchor, the smallest hash of their three-word windows, which edited
-copies mostly share; a line must also keep most of its documents after that.
+apart by an anchor, the smallest hashes of their three-word windows together. Edited
+copies mostly share all of these, while pages filled with one template differ in some.
+A line must also keep most of its documents after that.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PCT = 50
+ANCHOR_HASHES = 8
 MIN_LINE_DOCS = 20  # distinct documents of a host that make a line boilerplate
 MIN_DISTINCT_PCT = 50  # of the documents with the line, copies counting once
 MIN_KEPT_PCT = 20  # of a document's words, outside boilerplate lines
@@ -83,7 +85,7 @@ def _measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeat_words(windows, ordered).alias("n_repeat_words"),
             F.array_distinct(hashed).alias("lines"),
-            F.get(ordered, F.lit(0)).alias("anchor"),
+            F.xxhash64(F.slice(ordered, 1, ANCHOR_HASHES)).alias("anchor"),
         )
 
     def of_lines(lines: Column) -> Column:
