@@ -159,7 +159,11 @@ def test_texts_without_letters_have_no_language(docs):
     assert found[5] == found[6] == found[7] == {"und"} and found[1] <= {"en", "de"}
 
 
-def test_backoff_scores(docs, rows):
+@pytest.mark.parametrize(("numbered", "hot_share"), [(60_000, 20_000), (40, 50)])
+def test_backoff_scores(docs, rows, monkeypatch, numbered, hot_share):
+    monkeypatch.setattr(fluency, "VOCABULARY", numbered)  # fewer than the words here, as in a large corpus
+    monkeypatch.setattr(fluency, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(fluency, "PAIRS_AT_ONCE", 5_000)
     words = defaultdict(list)
     for i, text, *_ in rows:
         words[-1 if i is None else i].append(WORD.findall(lower(text)))
