@@ -31,6 +31,7 @@ MIN_LINE_DOCS = 20  # distinct documents of a host that make a line boilerplate
 MIN_DISTINCT_PCT = 50  # of the documents with the line, copies counting once
 MIN_KEPT_PCT = 20  # of a document's words, outside boilerplate lines
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_LISTS = 20_000
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,6 +71,14 @@ def _repeat_words(windows: Column, ordered: Column) -> Column:
     )
 
 
+def _line_hash(words: Column) -> Column:
+    return F.xxhash64(F.lower(F.array_join(words, " ")))
+
+
+def _line_words(line: Column) -> Column:
+    return F.split(F.btrim(line, F.lit(BLANKS)), f"{SPACE}+")
+
+
 def _measures(text: Column) -> Column:
     """All measures, lines and the anchor of a text, which is split into words once."""
     worded = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
@@ -77,7 +86,7 @@ def _measures(text: Column) -> Column:
     def of_windows(lines: Column, line_words: Column, words: Column, windows: Column, ordered: Column) -> Column:
         hashed = F.transform(
             line_words,
-            lambda w: F.struct(F.xxhash64(F.lower(F.array_join(w, " "))).alias("hash"), F.size(w).alias("words")),
+            lambda w: F.struct(_line_hash(w).alias("hash"), F.size(w).alias("words")),
         )
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -89,7 +98,7 @@ def _measures(text: Column) -> Column:
         )
 
     def of_lines(lines: Column) -> Column:
-        split = F.transform(lines, lambda line: F.split(F.btrim(line, F.lit(BLANKS)), f"{SPACE}+"))
+        split = F.transform(lines, _line_words)
         return bound(split, lambda line_words: bound(F.flatten(line_words), lambda words: of_words(lines, line_words, words)))
 
     def of_words(lines: Column, line_words: Column, words: Column) -> Column:
@@ -126,7 +135,9 @@ def boilerplate_lines(documents: DataFrame) -> DataFrame:
 
 
 def judged(documents: DataFrame) -> DataFrame:
-    """``documents`` (from ``measured``) with ``base_failed``, ``boilerplate_words`` and ``kept``.
+    """``documents`` (from ``measured``) with ``base_failed``, ``boilerplate_words``, ``common`` and ``kept``.
+
+    ``common`` has the hashes of the document's boilerplate lines, or is null.
 
     Each row is judged by itself, so repeated rows and repeated ids get a verdict
     each. A null text has no words and fails; null hosts form one host.
@@ -135,7 +146,9 @@ def judged(documents: DataFrame) -> DataFrame:
     common = boilerplate_lines(known).select(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
     lines = known.select("number", "host", F.explode("lines").alias("line"))
     hit = lines.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line.hash") == F.col("common_line")))
-    removed = hit.groupBy("number").agg(F.sum("line.words").alias("boilerplate_words"))
+    removed = hit.groupBy("number").agg(
+        F.sum("line.words").alias("boilerplate_words"), F.collect_list("line.hash").alias("common")
+    )
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PCT * F.col("n_words"))
     depleted = 100 * (F.col("n_words") - F.col("boilerplate_words")) < MIN_KEPT_PCT * F.col("n_words")
     return (
@@ -163,9 +176,22 @@ def scores(docs: DataFrame) -> DataFrame:
 
 
 def kept_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns; of repeated rows all or none stay."""
+    """The documents that pass, without their boilerplate lines and with ``n_chars`` counted anew.
+
+    All columns stay; of repeated rows all or none stay.
+    """
     row = [F.col(f"`{c}`") for c in docs.columns]
     marked = docs.select(F.struct(*row).alias("row"), F.xxhash64(*row).alias("key"))
     known = measured(marked.select("key", F.col("row.source").alias("host"), "row.text"))
-    rejected = stored(judged(known).where(~F.col("kept")).select("key").distinct(), "rejected")
-    return marked.join(bounded_broadcast(rejected, MAX_BROADCAST_ROWS), "key", "left_anti").select("row.*")
+    verdicts = stored(judged(known).where(~F.col("kept") | F.col("common").isNotNull()).select("key", "kept", "common"), "verdicts")
+    rejected = verdicts.where(~F.col("kept")).select("key").distinct()
+    cut = verdicts.where("kept").select("key", "common").dropDuplicates(["key"])
+    passed = marked.join(bounded_broadcast(rejected, MAX_BROADCAST_ROWS), "key", "left_anti")
+    joined = passed.join(bounded_broadcast(cut, MAX_BROADCAST_LISTS), "key", "left")
+    own = F.filter(F.split("row.text", "\n"), lambda line: ~F.array_contains("common", _line_hash(_line_words(line))))
+    texts = joined.select("row", "common", F.when(F.col("common").isNull(), F.col("row.text")).otherwise(F.array_join(own, "\n")).alias("text"))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("common").isNull(), F.col("row.n_chars")).otherwise(length)
+    return texts.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

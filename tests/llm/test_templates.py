@@ -10,3 +10,13 @@ def test_a_host_of_nearly_empty_template_pages_is_rejected(spark):
     rows = [(i, template + "\n" + " ".join(f"own{i}x{k}" for k in range(35)), "a") for i in range(100)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     assert quality.kept_documents(table).count() == 0
+
+
+def test_kept_documents_lose_their_hosts_boilerplate_lines(spark):
+    own = [" ".join(f"own{i}x{k}" for k in range(200)) for i in range(40)]
+    rows = [(i, f"Home  page of things\n\n{text}\nall rights reserved", "a", 0) for i, text in enumerate(own)]
+    rows.append((90, f"Home page of things\n{own[0]}", "b", 7))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
+    kept = {r.doc_id: r for r in quality.kept_documents(table).collect()}
+    assert all(kept[i].text == f"\n{text}" and kept[i].n_chars == len(text) + 1 for i, text in enumerate(own))
+    assert kept[90] == rows[-1]  # the lines are no boilerplate on another host
