@@ -5,7 +5,7 @@ from __future__ import annotations
 import bisect
 
 import pytest
-from conftest import duck_for
+from duck_compare import duck_for
 from pyspark.sql import functions as F
 
 from ledgerspark.plans import reports
