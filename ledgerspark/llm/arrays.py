@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +30,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: np.uint64 = _ODD) -> np.ndarray:
     """The first ``n`` powers of an odd constant modulo 2**64."""
-    out = np.full(n, _ODD, np.uint64)
+    out = np.full(n, base, np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+@cache
+def _block_powers(back: bool) -> np.ndarray:
+    """Powers of the constant, or of its inverse, for every place of a usual block."""
+    return powers(BLOCK_BYTES + 1, np.uint64(pow(int(_ODD), -1, 2**64)) if back else _ODD)
+
+
+def _powers_to(n: int, back: bool = False) -> np.ndarray:
+    if n <= BLOCK_BYTES + 1:
+        return _block_powers(back)[:n]
+    return powers(n, np.uint64(pow(int(_ODD), -1, 2**64)) if back else _ODD)
+
+
 def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sums (modulo 2**64) of the given ranges; an empty range gives 0."""
     total = np.zeros(len(values) + 1, np.uint64)
@@ -52,8 +64,12 @@ def places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Block:
-    """Some rows of a batch: their bytes and where each row begins (with the end of the last)."""
+    """Some rows of a batch: their bytes and where each row begins (with the end of the last).
+
+    ``blank`` tells for each byte value whether it separates words.
+    """
 
+    blank = _BLANK
     first: int
     data: np.ndarray
     bounds: np.ndarray
@@ -69,7 +85,7 @@ class Block:
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every word."""
-        word = ~_BLANK[self.data]
+        word = ~self.blank[self.data]
         before = np.concatenate([[False], word[:-1]])
         after = np.concatenate([word[1:], [False]])
         inner = self.bounds[(self.bounds > 0) & (self.bounds < len(word))]
@@ -87,11 +103,10 @@ class Block:
         starts, ends = self.words
         if not len(starts):
             return np.zeros(0, np.uint64)
-        lengths = ends - starts
-        at = places(starts, lengths)
-        within = np.arange(len(at)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        terms = _BYTE[self.lower[at]] * powers(int(lengths.max()))[within]
-        return mixed(np.add.reduceat(terms, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
+        # Powers count from the start of the block; the inverse power of a word's start sets it back to 1.
+        terms = sums(_BYTE[self.lower] * _powers_to(len(self.data)), starts, ends)
+        back = _powers_to(len(self.data), back=True)[starts]
+        return mixed(terms * back + (ends - starts).astype(np.uint64))
 
     def shingles(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every ``n`` words in a row and their bounds by row; a shorter text is one shingle."""
@@ -107,8 +122,8 @@ class Block:
         return mixed(out), np.concatenate([[0], np.cumsum(made)])
 
 
-def blocks(texts: pa.Array) -> Iterator[Block]:
-    """The rows of a string or binary column in blocks; nulls are empty texts."""
+def blocks(texts: pa.Array, kind: type[Block] = Block) -> Iterator[Block]:
+    """The rows of a string or binary column in blocks (of a given ``kind``); nulls are empty texts."""
     texts = texts.cast(pa.large_binary())
     if texts.null_count:
         texts = texts.fill_null(b"")
@@ -118,7 +133,7 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield kind(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
 
