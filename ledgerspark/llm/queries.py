@@ -6,10 +6,12 @@ import os
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.llm import bpe, fluency, language, lines, minhash, mixing, pages, quality, repeats, vectors
-from ledgerspark.llm.durable import stored
+from ledgerspark.llm import bpe, fluency, language, lines, minhash, mixing, pages, phrases, quality, repeats, token_files, vectors
+from ledgerspark.llm.durable import new_folder, stored
 
+END_OF_DOCUMENT = 2  # the token id written after each document
 MIN_RECALL = 0.98  # of the links between embeddings, below which the result comes with a warning
 
 
@@ -75,3 +77,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Stupid-backoff score of every document."""
     return fluency.scores(_documents(spark, folder))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from the binary files written for them."""
+    files = new_folder(spark, "token-files")
+    token_files.write_tokens(_documents(spark, folder), word_vocabulary(), files, END_OF_DOCUMENT, word_by_word=True)
+    return token_files.read_tokens(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest word collocations of each language."""
+    return phrases.collocations(_documents(spark, folder))
