@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.durable import stored
+from ledgerspark.llm.durable import discard, stored
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -31,6 +31,9 @@ def components(edges: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         moved = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        links = stored(moved.union(least.select("a", "least")).distinct(), "links")
+        old, links = links, stored(moved.union(least.select("a", "least")).distinct(), "links")
+        discard(old)
     roots = links.select(F.col("b").alias("id")).distinct()
-    return links.toDF("id", "component").union(roots.select("id", F.col("id").alias("component")))
+    found = stored(links.toDF("id", "component").union(roots.select("id", F.col("id").alias("component"))), "components")
+    discard(links)
+    return found
