@@ -195,9 +195,10 @@ def _runs(lengths: tuple[int, ...], known):
 def _counted(texts: DataFrame, lengths: tuple[int, ...], known=None) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` over all texts, the tasks' runs merged by their first two words."""
     runs = texts.mapInArrow(_runs(lengths, known), "lang string, phrase string, count bigint")
-    prefix = F.substring_index("phrase", " ", 2)
-    merged = runs.withColumn("prefix", prefix).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase")
-    return merged.agg(F.sum("count").alias("count")).drop("prefix")
+    parted = runs.select("lang", F.substring_index("phrase", " ", 2).alias("prefix"), "phrase", "count")
+    parted = parted.select("lang", "prefix", F.expr("substring(phrase, length(prefix) + 1)").alias("rest"), "count")
+    merged = parted.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("count").alias("count"))
+    return merged.select("lang", F.concat("prefix", "rest").alias("phrase"), "count")
 
 
 def _filter_of(frequent: DataFrame, n: int):
