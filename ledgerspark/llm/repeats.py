@@ -7,8 +7,8 @@ shorter substrings), which deals the work out without comparing all with all:
 1. Anchors that only one document has are dropped; most text ends here.
 2. The passages around the others are cut out. Equal ones in some rows are settled
    there: only the first document's goes on, so a common passage is no hot spot.
-3. The passages with one anchor meet in one partition. There the suffixes are ranked
-   by their first ``LENGTH`` bytes, and equal ranks show what earlier documents have.
+3. The passages with one anchor meet in one partition. There all strings are
+   sorted by one hash, and equal ones show what earlier documents have.
 """
 
 from __future__ import annotations
@@ -45,15 +45,20 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :]) if width > size else values
 
 
-def window_anchors(data: np.ndarray) -> np.ndarray:
-    """The anchor of every string of ``LENGTH`` bytes in ``data``."""
-    if len(data) < LENGTH:
-        return np.zeros(0, np.uint64)
+def _sixteens(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every 2, 4 and 16 bytes in a row."""
     one = _BYTE[data]
     two = one[:-1] * _MIX + one[1:]
     four = two[:-2] * _MIX + mixed(two[2:])
     eight = four[:-4] * _MIX + four[4:]
-    sixteen = eight[:-8] * _MIX + mixed(eight[8:])
+    return two, four, eight[:-8] * _MIX + mixed(eight[8:])
+
+
+def window_anchors(data: np.ndarray) -> np.ndarray:
+    """The anchor of every string of ``LENGTH`` bytes in ``data``."""
+    if len(data) < LENGTH:
+        return np.zeros(0, np.uint64)
+    _, four, sixteen = _sixteens(data)
     return _sliding(mixed(sixteen[:-4] * _MIX + four[16:]), LENGTH - ANCHOR + 1, np.minimum)
 
 
@@ -165,6 +170,27 @@ def suffix_ranks(data: np.ndarray) -> np.ndarray:
     return rank
 
 
+def equal_strings(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the ``LENGTH``-byte strings that start at ``at``, equal ones together, and where each group begins.
+
+    They are sorted by one hash, and strings with equal hashes are compared byte by byte. Should two
+    differ, all are ranked by their text instead.
+    """
+    two, _, sixteen = _sixteens(data)
+    n = len(data) - LENGTH + 1  # 16 + 16 + 16 + 2 bytes
+    hashes = mixed(sixteen[:n] * _MIX + sixteen[16 : n + 16]) * _MIX + sixteen[32 : n + 32]
+    hashes = (mixed(hashes) * _MIX + two[48 : n + 48])[at]
+    order = np.argsort(hashes)
+    same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+    eights = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    one, other = at[order[same]], at[order[same + 1]]
+    if any((eights[one + k] != eights[other + k]).any() for k in (*range(0, LENGTH - 8, 8), LENGTH - 8)):
+        hashes = suffix_ranks(data)[at]
+        order = np.argsort(hashes)
+    ordered = hashes[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
 def _repeated(table: pa.Table) -> pa.Table:
     """The runs of strings that an earlier document has, among the passages of one partition."""
     numbers = table.select(["row", "start", "count"])
@@ -178,10 +204,11 @@ def _repeated(table: pa.Table) -> pa.Table:
     docs, strings = table.column("doc_id").to_numpy(), table.column("count").to_numpy()
     owner = np.repeat(np.arange(len(strings)), strings)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
-    rank = suffix_ranks(data)[offsets[owner] + within]
-    least = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, rank, docs[owner])
-    gone = least[rank] < docs[owner]
+    order, groups = equal_strings(data, offsets[owner] + within)
+    owners = docs[owner[order]]
+    first = np.repeat(np.minimum.reduceat(owners, groups), np.diff(np.append(groups, len(order))))
+    gone = np.empty(len(order), bool)
+    gone[order] = first < owners
     new = np.flatnonzero(np.diff(2 * owner + ~gone, prepend=-1))
     counts = np.diff(np.append(new, len(owner)))[gone[new]]
     new = new[gone[new]]
