@@ -1,6 +1,8 @@
 """Column expressions: exact rounding, strict parsing and text repair."""
 
 from ledgerspark.functions.parsing import (
+    common_date,
+    common_price,
     is_plain_decimal,
     parse_decimal,
     parse_drop_date,
@@ -12,6 +14,8 @@ from ledgerspark.functions.rounding import mean_rounded, round_ratio, round_rati
 from ledgerspark.functions.text import title_case, unknown_product
 
 __all__ = [
+    "common_date",
+    "common_price",
     "is_plain_decimal",
     "mean_rounded",
     "parse_decimal",

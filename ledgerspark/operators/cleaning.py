@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import (
+    common_date,
+    common_price,
     is_plain_decimal,
     parse_decimal,
     parse_drop_date,
@@ -39,6 +41,7 @@ REASON_DUPLICATE = "duplicate"
 REASON_BAD_DATE = "bad_date"
 REASON_BAD_PRICE = "bad_price"
 REASON_RULE = "rule"
+REREADABLE = (REASON_BAD_DATE, REASON_BAD_PRICE)
 
 # Placeholder for a drop row without a product name.
 DROP_UNKNOWN_PRODUCT = " - Unknown Product"
@@ -136,9 +139,13 @@ def tag_drop_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",))
     ``raw`` holds the 24 raw string columns and ``source_file``. ``reason`` is
     null for a row that survives, else ``bad_date``, ``bad_price`` or ``rule``.
     """
+    return _judged(raw.transform(dedupe_rows), price_prefixes).select(*CLEAN_COLUMNS, "copies", _RAW, "reason")
+
+
+def _judged(rows: DataFrame, price_prefixes: tuple[str, ...]) -> DataFrame:
+    """Rows typed, with the first check that they fail as ``reason``."""
     return (
-        raw.transform(dedupe_rows)
-        .transform(parse_txn_date)
+        rows.transform(parse_txn_date)
         .transform(add_yearmonth)
         .transform(normalize_region)
         .transform(parse_price, price_prefixes)
@@ -146,10 +153,22 @@ def tag_drop_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",))
         .transform(cast_measures)
         .transform(repair_units)
         .transform(apply_business_rules)
-        .select(*CLEAN_COLUMNS, "copies", _RAW, "reason")
     )
 
 
+def reread_rejected_rows(quarantined: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
+    """Rows rejected for their date or price, judged again with other notations of both.
+
+    Each keeps its raw strings (``_raw``) and why it was rejected (``quarantined_for``); ``reason``
+    is null if it now passes every check. Copies were settled before, so none are sought.
+    """
+    rows = quarantined.where(F.col("reason").isin(*REREADABLE)).select(
+        *RAW_COLUMNS, "source_file", F.struct(*RAW_COLUMNS).alias(_RAW), F.col("reason").alias("quarantined_for"), F.lit(None).cast("string").alias("reason")
+    )
+    plain = rows.withColumns({"date": common_date(F.col("date")), "unit_price": common_price(F.col("unit_price"), price_prefixes)})
+    return _judged(plain, ()).select(*CLEAN_COLUMNS, _RAW, "quarantined_for", "reason")
+
+
 def clean_sales_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:
     """The typed rows that survive cleaning: one per distinct raw row of a file that passes every check."""
     tagged = tag_drop_rows(raw, price_prefixes=price_prefixes)

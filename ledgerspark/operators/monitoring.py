@@ -16,6 +16,9 @@ from ledgerspark.schema import STATUS_SUCCESS
 
 LATE_AFTER_DAYS = 10
 
+# Year and month at the start of a monthly file's name.
+FILE_MONTH = r"^([0-9]{4})_(0[1-9]|1[0-2])_"
+
 
 def run_log_view(log: DataFrame) -> DataFrame:
     """The run log with its rejection rate and whole seconds since the previous attempt.
@@ -40,9 +43,13 @@ def run_log_view(log: DataFrame) -> DataFrame:
 
 
 def latest_runs(log: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest attempts with their monitoring columns; the gap is computed before the limit."""
+    """The ``n`` newest attempts with their monitoring columns.
+
+    Only one more attempt is needed for the gaps, so the log is cut to ``n + 1`` rows before it is ordered.
+    """
+    newest = log.orderBy(F.col("run_timestamp").desc(), F.col("log_id").desc()).limit(n + 1)
     return (
-        run_log_view(log)
+        run_log_view(newest)
         .orderBy(F.col("run_timestamp").desc(), F.col("log_id").desc())
         .limit(n)
         .select("log_id", "run_timestamp", "source_file", "status", "rejection_rate_pct", "seconds_since_last_run")
@@ -112,9 +119,8 @@ def failed_file_retries(log: DataFrame) -> DataFrame:
 
 def file_arrival_lateness(files: DataFrame, *, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """For files named ``yyyy_MM_...``: whole days from the end of their month to landing, and a late flag."""
-    pattern = r"^([0-9]{4})_(0[1-9]|1[0-2])_"
-    year = F.regexp_extract("source_file", pattern, 1).cast("int")
-    month = F.regexp_extract("source_file", pattern, 2).cast("int")
+    year = F.regexp_extract("source_file", FILE_MONTH, 1).cast("int")
+    month = F.regexp_extract("source_file", FILE_MONTH, 2).cast("int")
     next_year = year + F.when(month == 12, F.lit(1)).otherwise(F.lit(0))
     next_month = F.when(month == 12, F.lit(1)).otherwise(month + F.lit(1))
     month_end = F.make_timestamp(next_year, next_month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
@@ -122,7 +128,7 @@ def file_arrival_lateness(files: DataFrame, *, late_after_days: int = LATE_AFTER
     day = F.lit(86_400_000_000)
     # The remainder keeps the sign of the dividend, so this truncates toward zero exactly.
     days = ((micros - micros % day) / day).cast("int")
-    return files.filter(F.col("source_file").rlike(pattern)).select(
+    return files.filter(F.col("source_file").rlike(FILE_MONTH)).select(
         "source_file",
         F.format_string("%04d-%02d", year, month).alias("file_month"),
         "landed_at",
@@ -161,3 +167,24 @@ def feed_quality_trend(files: DataFrame, quality: DataFrame) -> DataFrame:
     return g.withColumn(
         "rejection_pct", round_ratio(F.col("rows_raw") - F.col("rows_clean"), F.col("rows_raw"), 2, times=100)
     )
+
+
+def month_completeness(files: DataFrame, fact: DataFrame) -> DataFrame:
+    """For each month, the feeds whose sales the fact should hold and those it lacks.
+
+    A feed is expected every month from its first file's month to the last month of any file. It is
+    there if at least one of its files of that month, resent ones too, has rows in the fact.
+    """
+    named = files.where(F.col("source_file").rlike(FILE_MONTH))
+    month = F.to_date(F.concat(F.substring("source_file", 1, 4), F.lit("-"), F.substring("source_file", 6, 2), F.lit("-01")))
+    dated = named.select("feed_id", "source_file", month.alias("month"))
+    loaded = dated.join(fact.select("source_file").distinct(), "source_file", "left_semi").select("feed_id", "month").distinct()
+    last = dated.select(F.max("month")).scalar()
+    expected = dated.groupBy("feed_id").agg(F.min("month").alias("first"))
+    expected = expected.select("feed_id", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    state = expected.join(loaded.withColumn("there", F.lit(True)), ["feed_id", "month"], "left")
+    missing = F.sort_array(F.collect_list(F.when(F.col("there").isNull(), F.col("feed_id"))))
+    counted = state.groupBy("month").agg(F.count("*").alias("expected_feeds"), F.count("there").alias("loaded_feeds"), missing.alias("missing_feeds"))
+    return counted.select(
+        F.date_format("month", "yyyy-MM").alias("file_month"), "expected_feeds", "loaded_feeds", "missing_feeds", (F.size("missing_feeds") == 0).alias("complete")
+    )

@@ -14,7 +14,7 @@ g AS (
          count(monthly_target) AS t_n, count(DISTINCT salesperson_id) AS people
   FROM v WHERE return_flag = false GROUP BY year, month, yearmonth
 ),
-w AS (SELECT *, lag(revenue) OVER (ORDER BY year NULLS FIRST, month NULLS FIRST, yearmonth NULLS FIRST) AS prev FROM g)
+w AS (SELECT *, lag(revenue) OVER (ORDER BY year NULLS LAST, month NULLS LAST, yearmonth NULLS LAST) AS prev FROM g)
 SELECT yearmonth, CAST(revenue AS DECIMAL(28,2)) AS revenue,
   (CASE WHEN (t_n * 100) IS NULL OR (t_n * 100) = 0 OR (CAST((t_sum) * 100 AS HUGEINT) * people) IS NULL THEN NULL ELSE CAST(sign(CAST((t_sum) * 100 AS HUGEINT) * people) * sign(t_n * 100) * ((2 * abs(CAST((t_sum) * 100 AS HUGEINT) * people) * 100 + abs(t_n * 100)) // (2 * abs(t_n * 100))) AS DOUBLE) / 100 END) AS total_target,
   (CASE WHEN (CAST((t_sum) * 100 AS HUGEINT) * people) IS NULL OR (CAST((t_sum) * 100 AS HUGEINT) * people) = 0 OR (CAST((revenue) * 100 AS HUGEINT) * t_n) IS NULL THEN NULL ELSE CAST(sign(CAST((revenue) * 100 AS HUGEINT) * t_n) * sign(CAST((t_sum) * 100 AS HUGEINT) * people) * ((2 * abs(CAST((revenue) * 100 AS HUGEINT) * t_n) * 1000 + abs(CAST((t_sum) * 100 AS HUGEINT) * people)) // (2 * abs(CAST((t_sum) * 100 AS HUGEINT) * people))) AS DOUBLE) / 10 END) AS target_ach_pct,

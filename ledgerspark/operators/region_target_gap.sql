@@ -18,12 +18,12 @@ WITH v AS (
 ),
 m AS (
   SELECT *, CAST(total_revenue * 100 AS HUGEINT) * 10000 AS rev_micro,
-         CASE WHEN t_n = 0 THEN NULL ELSE sign(CAST(t_sum * 100 AS HUGEINT)) * ((2 * abs(CAST(t_sum * 100 AS HUGEINT)) * 10000 + t_n) // (2 * t_n)) END AS mean_micro,
+         CASE WHEN t_n = 0 THEN NULL ELSE sign(CAST(t_sum * 100 AS HUGEINT)) * ((2 * abs(CAST(t_sum * 100 AS HUGEINT)) * 100000000 + t_n) // (2 * t_n)) END AS mean_tenth_nano,
          CASE WHEN (t_sum) IS NULL OR (t_sum) = 0 OR (total_revenue) IS NULL THEN 'Below Target' WHEN ((CAST((total_revenue) * 100 AS HUGEINT) * (t_n) * 10) - CAST((t_sum) * 100 AS HUGEINT) * 10) * sign(CAST((t_sum) * 100 AS HUGEINT)) >= 0 THEN 'On Target' WHEN ((CAST((total_revenue) * 100 AS HUGEINT) * (t_n) * 10) - CAST((t_sum) * 100 AS HUGEINT) * 8) * sign(CAST((t_sum) * 100 AS HUGEINT)) >= 0 THEN 'Near Target' ELSE 'Below Target' END AS performance_band
   FROM sp
 ),
 g AS (
-  SELECT year, month, yearmonth, region, sum(total_revenue) AS revenue, sum(rev_micro) AS rev_micro, sum(mean_micro) AS target_micro,
+  SELECT year, month, yearmonth, region, sum(total_revenue) AS revenue, sum(rev_micro) AS rev_micro, sign(sum(mean_tenth_nano)) * ((abs(sum(mean_tenth_nano)) + 5000) // 10000) AS target_micro,
          count(*) FILTER (WHERE performance_band = 'On Target') AS on_target_people
   FROM m GROUP BY year, month, yearmonth, region
 )

@@ -30,7 +30,7 @@ def monthly_revenue_vs_target(view: DataFrame) -> DataFrame:
 
     The combined target is the mean monthly target times the distinct
     salespeople of the month. The previous month is the previous row in
-    (year, month, yearmonth) order; gaps are not filled.
+    (year, month, yearmonth) order, nulls last; gaps are not filled.
     """
     g = _not_returned(view).groupBy(*MONTH_KEYS).agg(
         F.sum("net_revenue").alias("revenue"),
@@ -39,12 +39,13 @@ def monthly_revenue_vs_target(view: DataFrame) -> DataFrame:
         F.count_distinct("salesperson_id").alias("_people"),
     )
     # One row per month: this global window is bounded by the calendar.
-    prev = F.lag("revenue").over(Window.orderBy(*MONTH_KEYS))
+    order = [F.asc_nulls_last(c) for c in MONTH_KEYS]
+    prev = F.lag("revenue").over(Window.orderBy(*order))
     rev, t_sum, t_n, people = F.col("revenue"), F.col("_t_sum"), F.col("_t_n"), F.col("_people")
     combined = t_sum * people.cast("decimal(20,0)")
     return (
         g.withColumn("prev_month_revenue", prev)
-        .orderBy(*MONTH_KEYS)
+        .orderBy(*order)
         .select(
             "yearmonth",
             "revenue",
@@ -250,11 +251,12 @@ def region_target_gap(performance: DataFrame) -> DataFrame:
     """Monthly revenue of each region against the sum of its salespeople's mean targets.
 
     Reads :func:`ledgerspark.operators.views.salesperson_performance` rows; the
-    per-salesperson mean targets are summed at six decimal places.
+    per-salesperson mean targets are summed at ten decimal places and that sum is
+    rounded to six, so thirds and the like add up exactly before the last rounding.
     """
     g = performance.groupBy(*MONTH_KEYS, "region").agg(
         F.sum("total_revenue").alias("revenue"),
-        F.sum(F.col("monthly_target").cast("decimal(38,6)")).alias("_target"),
+        F.round(F.sum(F.col("monthly_target").cast("decimal(28,10)")), 6).cast("decimal(38,6)").alias("_target"),
         F.count_if(F.col("performance_band") == F.lit("On Target")).alias("on_target_people"),
     )
     rev, target = F.col("revenue"), F.col("_target")

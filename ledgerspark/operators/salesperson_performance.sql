@@ -18,7 +18,7 @@ WITH v AS (
 )
 SELECT year, month, yearmonth, region, salesperson_id, salesperson_name,
   CAST(total_revenue AS DECIMAL(28,2)) AS total_revenue,
-  (CASE WHEN ((CAST((t_n) AS HUGEINT) * 100)) IS NULL OR ((CAST((t_n) AS HUGEINT) * 100)) = 0 OR (CAST((t_sum) * 100 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((t_sum) * 100 AS HUGEINT)) * sign((CAST((t_n) AS HUGEINT) * 100)) * ((2 * abs(CAST((t_sum) * 100 AS HUGEINT)) * 1000000 + abs((CAST((t_n) AS HUGEINT) * 100))) // (2 * abs((CAST((t_n) AS HUGEINT) * 100)))) AS DOUBLE) / 1000000 END) AS monthly_target,
+  (CASE WHEN ((CAST((t_n) AS HUGEINT) * 100)) IS NULL OR ((CAST((t_n) AS HUGEINT) * 100)) = 0 OR (CAST((t_sum) * 100 AS HUGEINT)) IS NULL THEN NULL ELSE CAST(sign(CAST((t_sum) * 100 AS HUGEINT)) * sign((CAST((t_n) AS HUGEINT) * 100)) * ((2 * abs(CAST((t_sum) * 100 AS HUGEINT)) * 10000000000 + abs((CAST((t_n) AS HUGEINT) * 100))) // (2 * abs((CAST((t_n) AS HUGEINT) * 100)))) AS DOUBLE) / 10000000000 END) AS monthly_target,
   (CASE WHEN (CAST((t_sum) * 100 AS HUGEINT)) IS NULL OR (CAST((t_sum) * 100 AS HUGEINT)) = 0 OR (CAST((total_revenue) * 100 AS HUGEINT) * t_n) IS NULL THEN NULL ELSE CAST(sign(CAST((total_revenue) * 100 AS HUGEINT) * t_n) * sign(CAST((t_sum) * 100 AS HUGEINT)) * ((2 * abs(CAST((total_revenue) * 100 AS HUGEINT) * t_n) * 1000 + abs(CAST((t_sum) * 100 AS HUGEINT))) // (2 * abs(CAST((t_sum) * 100 AS HUGEINT)))) AS DOUBLE) / 10 END) AS target_achievement_pct,
   CAST(total_profit AS DECIMAL(28,2)) AS total_profit, avg_margin, total_transactions, unique_customers,
   return_count, CASE WHEN (t_sum) IS NULL OR (t_sum) = 0 OR (total_revenue) IS NULL THEN 'Below Target' WHEN ((CAST((total_revenue) * 100 AS HUGEINT) * (t_n) * 10) - CAST((t_sum) * 100 AS HUGEINT) * 10) * sign(CAST((t_sum) * 100 AS HUGEINT)) >= 0 THEN 'On Target' WHEN ((CAST((total_revenue) * 100 AS HUGEINT) * (t_n) * 10) - CAST((t_sum) * 100 AS HUGEINT) * 8) * sign(CAST((t_sum) * 100 AS HUGEINT)) >= 0 THEN 'Near Target' ELSE 'Below Target' END AS performance_band

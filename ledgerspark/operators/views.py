@@ -92,7 +92,7 @@ def salesperson_performance(view: DataFrame) -> DataFrame:
     return g.select(
         *keys,
         "total_revenue",
-        (t_sum.cast("decimal(38,6)") / t_n).cast("double").alias("monthly_target"),
+        F.round(t_sum.cast("decimal(20,2)") / F.when(t_n > 0, t_n).cast("decimal(10,0)"), 10).cast("double").alias("monthly_target"),
         round_ratio(rev * t_n.cast("decimal(20,0)"), t_sum, 1, times=100).alias("target_achievement_pct"),
         "total_profit",
         "avg_margin",

@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.operators import audit, cleaning, views
 from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.plans import ingest
 from ledgerspark.plans import warehouse as wh_tables
 from ledgerspark.plans.warehouse import Warehouse
+from ledgerspark.schema import FACT_COLUMNS, FACT_SCHEMA, RAW_COLUMNS
 from ledgerspark.session import require_checkpoint_dir
 
 
@@ -64,19 +66,84 @@ def repair_double_loads(spark: SparkSession, wh: Warehouse, *, max_broadcast_fil
     return affected.select("source_file", "loads")
 
 
+def _resent_name(source_file: Column) -> Column:
+    return F.regexp_replace(source_file, r"\.csv\z", "_resend.csv")
+
+
+def merge_resent_transactions(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Takes out of each resent file's original the transactions that the resent file has too.
+
+    Only originals that lose rows are rewritten; one left without rows disappears from the fact. Rows
+    without transaction id stay, and so do repeats within a file. Returns the rewritten files.
+    """
+    require_checkpoint_dir(spark)
+    names = wh_tables.read_fact(spark, wh).select("source_file").distinct()
+    resent = names.where(F.col("source_file").endswith("_resend.csv")).withColumnRenamed("source_file", "resent_file")
+    pairs = names.where(F.col("source_file").endswith(".csv")).withColumn("resent_file", _resent_name(F.col("source_file")))
+    pairs = pairs.join(resent, "resent_file", "left_semi").checkpoint(eager=True)
+    sent_again = ingest.run_files(spark, wh, pairs.select(F.col("resent_file").alias("source_file")))
+    sent_again = sent_again.where("transaction_id IS NOT NULL").select(F.col("source_file").alias("resent_file"), "transaction_id").distinct()
+    originals = ingest.run_files(spark, wh, pairs.select("source_file")).withColumn("resent_file", _resent_name(F.col("source_file")))
+    marked = originals.join(sent_again.withColumn("_replaced", F.lit(True)), ["resent_file", "transaction_id"], "left").checkpoint(eager=True)
+    stays = F.col("_replaced").isNull()
+    counts = marked.groupBy("source_file").agg(F.count_if(~stays).alias("rows_replaced"), F.count_if(stays).alias("rows_left"))
+    changed = counts.where("rows_replaced > 0").checkpoint(eager=True)
+    kept = marked.where(stays).join(changed.select("source_file"), "source_file", "left_semi")
+    wh_tables.replace_fact_files(kept, wh)
+    for row in changed.where("rows_left = 0").toLocalIterator():
+        wh_tables.empty_fact_file(spark, wh, row.source_file)
+    return changed
+
+
 def refresh_monthly_analytics(fact: DataFrame, path: str) -> None:
     """Replaces the monthly summary table at ``path`` in full, schema included."""
     views.monthly_analytics(fact).write.mode("overwrite").parquet(path)
 
 
+def _replace_quarantine(rejected: DataFrame, files: DataFrame, path: str) -> None:
+    """Replaces the quarantined rows of ``files``. Each file also gets one row without reason, so that one with none left is replaced too."""
+    rows = rejected.unionByName(files, allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+
+
 def write_quarantine(drops: DataFrame, path: str) -> None:
     """Writes every rejected raw row (24 strings, file and reason) to the quarantine table at ``path``.
 
-    A file's rows replace those of an earlier run, so running again changes nothing.
+    A file's rows replace those of an earlier run, also when none of its rows are rejected any more.
+    """
+    _replace_quarantine(cleaning.quarantine_rejected_rows(drops), drops.select("source_file").distinct(), path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected rows at ``path``, with their reasons."""
+    strings = [T.StructField(c, T.StringType()) for c in (*RAW_COLUMNS, "reason", "source_file")]
+    return spark.read.schema(T.StructType(strings)).parquet(path).where("reason IS NOT NULL")
+
+
+def recover_rejected_rows(spark: SparkSession, quarantine: str, recovered: str, now: dt.datetime | None = None) -> None:
+    """Moves quarantined rows whose date or price is readable in another notation to the table at ``recovered``.
+
+    They arrive there as fact rows and the rest stays in quarantine. Both tables are replaced file by
+    file, the recovered rows first. So a run that was stopped between the two is repeated without
+    doubling rows, and a second run finds nothing to move.
     """
-    rejected = cleaning.quarantine_rejected_rows(drops)
-    once = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    once.partitionBy("source_file").parquet(path)
+    require_checkpoint_dir(spark)
+    tagged = cleaning.reread_rejected_rows(read_quarantine(spark, quarantine)).checkpoint(eager=True)
+    readable = F.col("reason").isNull()
+    loaded_at = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    rows = tagged.where(readable).select(*[c for c in FACT_COLUMNS if c != "loaded_at"], loaded_at.alias("loaded_at"), F.col("quarantined_for").alias("reason"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(recovered)
+    touched = tagged.where(readable).select("source_file").distinct()
+    left = tagged.where(~readable).select("_raw.*", "source_file", F.col("quarantined_for").alias("reason"))
+    others = read_quarantine(spark, quarantine).where(~F.col("reason").isin(*cleaning.REREADABLE))
+    # Settled before their partitions are replaced.
+    remaining = left.unionByName(others).join(touched, "source_file", "left_semi").checkpoint(eager=True)
+    _replace_quarantine(remaining, touched, quarantine)
+
+
+def read_recovered(spark: SparkSession, path: str) -> DataFrame:
+    """The recovered rows at ``path``: the fact columns, and why each was rejected as ``reason``."""
+    return spark.read.schema(T.StructType([*FACT_SCHEMA.fields, T.StructField("reason", T.StringType())])).parquet(path)
 
 
 def repair_run_log(spark: SparkSession, wh: Warehouse, *, now: dt.datetime | None = None) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import (
+    affinity,
     approx,
     audit,
+    changes,
     cleaning,
     customers,
     economics,
@@ -334,3 +336,26 @@ def feed_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.discount_elasticity(_view(spark, folder))
+
+
+# What changed and why.
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.revenue_restatements(_view(spark, folder))
+
+
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.revenue_change_drivers(_view(spark, folder))
+
+
+def salesperson_churn_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.salesperson_churn_impact(_view(spark, folder), tables.salespeople(spark, folder))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.product_affinity(_view(spark, folder), tables.products(spark, folder))
+
+
+def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.month_completeness(tables.drop_files(spark, folder), tables.sales_fact(spark, folder))

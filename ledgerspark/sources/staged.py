@@ -34,8 +34,12 @@ CSV_OPTIONS = {
 CORRUPT = "_corrupt_record"
 
 
-def export_clean_csv(clean: DataFrame, folder: str) -> None:
-    """Writes clean rows (all fact columns but the load time) as headed CSV, one folder per source file."""
+def export_clean_csv(clean: DataFrame, folder: str, files: DataFrame | None = None) -> None:
+    """Writes clean rows (all fact columns but the load time) as headed CSV, one folder per source file.
+
+    ``files`` lists the source files that were cleaned. One that has no clean rows any more loses
+    those of an earlier export.
+    """
     (
         clean.select(*CLEAN_COLUMNS, F.col("source_file").alias(EXPORT_PARTITION))
         # Few files per folder: adaptive execution splits a very large file and merges small ones.
@@ -46,6 +50,13 @@ def export_clean_csv(clean: DataFrame, folder: str) -> None:
         .partitionBy(EXPORT_PARTITION)
         .csv(folder)
     )
+    if files is None:
+        return
+    spark = clean.sparkSession
+    gone = files.select("source_file").distinct().join(clean.select("source_file").distinct(), "source_file", "left_anti")
+    exported = read_staged_text(spark, folder).select("source_file", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("path"))
+    for row in exported.join(gone, "source_file", "left_semi").distinct().toLocalIterator():
+        clean.select(*CLEAN_COLUMNS).limit(0).write.mode("overwrite").options(**CSV_OPTIONS).csv(row.path)
 
 
 def staged_text_schema() -> T.StructType:

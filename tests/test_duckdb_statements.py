@@ -69,6 +69,10 @@ REPORTS = [
     "region_target_gap",
     "salesperson_rank_changes",
     "discount_elasticity",
+    "revenue_restatements",
+    "salesperson_churn_impact",
+    "product_affinity",
+    "month_completeness",
 ]
 
 # Reports whose registered job has a different output shape than the pure plan.
@@ -92,3 +96,12 @@ def test_report_matches_duckdb_statement(spark, folder, duck, name):
     if name == "quarantine_rejected_rows":
         df = df.select("transaction_id", "date", "unit_price", "units_sold", "discount_pct", "source_file", "reason")
     assert_same(df, duck, duckdb_sql(name))
+
+
+def test_revenue_change_drivers_match_up_to_the_order_of_additions(spark, folder, duck):
+    got = {(r[0], r[1]): r[2:] for r in reports.revenue_change_drivers(spark, folder).collect()}
+    want = {(r[0], r[1]): r[2:] for r in duck.sql(duckdb_sql("revenue_change_drivers")).fetchall()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key][0] == row[0]
+        assert got[key][1:] == pytest.approx(row[1:], rel=1e-9, abs=1e-4)
