@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.llm.arrays import Block, blocks, lists, mixed, powers, sums
 from ledgerspark.llm.durable import stored
@@ -116,8 +117,8 @@ def without_boilerplate(docs: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")])
     marked = docs.select(row.alias("row"), F.col("doc_id").cast("string").alias("id"), "text")
     joined = marked.join(hits, F.col("id").eqNullSafe(F.col("hit")), "left").select("row", "text", "common")
-    row_type = joined.schema["row"].dataType.simpleString()
-    cut = joined.mapInArrow(_cut, f"row {row_type}, text string, n_lines bigint, n_removed bigint")
+    schema = T.StructType([joined.schema["row"]]).add("text", "string").add("n_lines", "long").add("n_removed", "long")
+    cut = joined.mapInArrow(_cut, schema)
     columns = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_lines", "n_removed")]
     return cut.select(*columns, "n_lines", "n_removed")
 
