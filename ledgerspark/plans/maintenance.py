@@ -101,8 +101,14 @@ def refresh_monthly_analytics(fact: DataFrame, path: str) -> None:
 
 
 def _replace_quarantine(rejected: DataFrame, files: DataFrame, path: str) -> None:
-    """Replaces the quarantined rows of ``files``. Each file also gets one row without reason, so that one with none left is replaced too."""
-    rows = rejected.unionByName(files, allowMissingColumns=True)
+    """Replaces the quarantined rows of ``files``. A file that had some and has none left gets one row without reason."""
+    spark, rows = files.sparkSession, rejected
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).exists(table):
+        require_checkpoint_dir(spark)
+        before = read_quarantine(spark, path).select("source_file").distinct().join(files, "source_file", "left_semi")
+        clear = before.join(rejected.select("source_file").distinct(), "source_file", "left_anti").checkpoint(eager=True)
+        rows = rejected.unionByName(clear, allowMissingColumns=True)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
 
 
