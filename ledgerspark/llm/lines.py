@@ -1,10 +1,12 @@
 """Removal of boilerplate lines that stand on many sites.
 
-Every line gets two HyperLogLog sketches, merged by the aggregation on its hash:
-one of the sites it stands on, one of the documents it stands in. A document
-counts by its anchor (the smallest hash of its five-word shingles), so the many
-copies of one document are no evidence. Lines whose estimates come near a limit
-get exact distinct counts before anything is removed.
+The sites of every line are counted by a HyperLogLog sketch, merged by the aggregation
+on the line's hash. Lines whose estimate comes near the limit get an exact distinct
+count before anything is removed.
+
+Copies of one document are no evidence, on however many sites they are. So a group of
+copies, edited ones included, counts for one site only. Copies are known by the smallest
+hashes of their five-word shingles, most of which they share.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +23,10 @@ from ledgerspark.llm.arrays import Block, blocks, lists, mixed, powers, sums
 from ledgerspark.llm.durable import stored
 
 MIN_SITES = 10
-MIN_DISTINCT = 0.5  # of the documents with the line, copies counting once
-NEAR = 0.25  # share around a limit within which estimates are not trusted
+NEAR = 0.25  # share around the limit within which estimates are not trusted
+MARKS = 8  # smallest shingle hashes of a document
+SHARED_MARKS = 3  # that copies have in common, and documents with some equal lines mostly don't
+MAX_FREQUENT = 10_000  # marks that are joined by broadcast
 NEWLINE = 10
 
 
@@ -46,7 +50,7 @@ def _line_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``site``, ``anchor`` and the distinct ``lines`` (hashes) of each document."""
+    """``number``, ``doc_id``, ``site`` (a hash), ``marks`` and the distinct ``lines`` (hashes) of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,47 +58,60 @@ def line_table(docs: DataFrame) -> DataFrame:
                 hashes, bounds = _line_hashes(block)
                 shingles, ends = block.shingles(5)
                 rows = [np.unique(hashes[a:b][hashes[a:b] != 0]) for a, b in zip(bounds, bounds[1:])]
-                anchors = [int(shingles[a:b].min()) if b > a else 0 for a, b in zip(ends, ends[1:])]
-                sizes = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(block.first, block.rows),
-                        batch.column("site").slice(block.first, block.rows),
-                        pa.array(np.array(anchors, np.uint64).view(np.int64)),
-                        lists(np.concatenate(rows).view(np.int64), sizes, pa.int64()),
-                    ],
-                    names=["doc_id", "site", "anchor", "lines"],
-                )
-
-    site = F.coalesce("source", F.lit("\0")).alias("site")
+                marks = [_smallest(shingles[a:b]) for a, b in zip(ends, ends[1:])]
+                columns = [batch.column(c).slice(block.first, block.rows) for c in ("number", "doc_id", "site")]
+                for found in (marks, rows):
+                    sizes = np.concatenate([[0], np.cumsum([len(r) for r in found])])
+                    columns.append(lists(np.concatenate(found).view(np.int64), sizes, pa.int64()))
+                yield pa.RecordBatch.from_arrays(columns, names=["number", "doc_id", "site", "marks", "lines"])
+
+    site = F.xxhash64(F.coalesce("source", F.lit("\0"))).alias("site")
     key = F.col("doc_id").cast("string").alias("doc_id")
-    return docs.select(key, site, "text").mapInArrow(run, "doc_id string, site string, anchor bigint, lines array<bigint>")
+    return docs.select(F.monotonically_increasing_id().alias("number"), key, site, "text").mapInArrow(
+        run, "number bigint, doc_id string, site bigint, marks array<bigint>, lines array<bigint>"
+    )
 
 
-def _spread(sites: Column, distinct: Column, docs: Column, slack: float = 0.0) -> Column:
-    return (sites >= MIN_SITES * (1 + slack)) & (distinct >= MIN_DISTINCT * (1 + slack) * docs)
+def _smallest(shingles: np.ndarray) -> np.ndarray:
+    """The ``MARKS`` smallest different values, fewer if the smallest ones repeat very often."""
+    some = 4 * MARKS
+    return np.unique(np.partition(shingles, some)[:some] if len(shingles) > some else shingles)[:MARKS]
 
 
-def boilerplate(lines: DataFrame) -> DataFrame:
-    """The hashes (``line``) of lines on at least ``MIN_SITES`` sites in mostly different documents."""
-    each = stored(lines.select("site", "anchor", F.explode("lines").alias("line")), "lines")
-    sketched = each.groupBy("line").agg(
-        F.count("*").alias("docs"), F.hll_sketch_agg("site").alias("sites"), F.hll_sketch_agg("anchor").alias("distinct")
-    )
+def copies_on_one_site(documents: DataFrame) -> DataFrame:
+    """``number`` and ``place`` of documents that have copies: the one site for which all of these count.
+
+    Each mark chooses one of its sites. A document follows the third most frequent of its marks,
+    so the members of a group mostly follow the same one, whichever marks their edits have changed.
+    """
+    needed = F.least(F.lit(SHARED_MARKS), F.size("marks")).alias("needed")
+    each = documents.select("number", "site", needed, F.explode("marks").alias("mark"))
+    chosen = F.min_by("site", F.xxhash64("mark", "site")).alias("place")
+    shared = stored(each.groupBy("mark").agg(F.count("*").alias("docs"), chosen).where("docs > 1"), "shared-marks")
+    # Frequent marks are few, as each has its share of all; the others make no large groups.
+    least = (shared.agg(F.sum("docs")).first()[0] or 0) / MAX_FREQUENT
+    frequent = F.broadcast(shared.where(F.col("docs") > least))
+    others = each.join(frequent, "mark", "left_anti").join(shared.where(F.col("docs") <= least), "mark")
+    known = each.join(frequent, "mark").unionByName(others.select("mark", "number", "site", "needed", "docs", "place"))
+    ranked = known.groupBy("number", "needed").agg(F.sort_array(F.collect_list(F.struct("docs", "mark", "place")), asc=False).alias("by"))
+    return ranked.where(F.size("by") >= F.col("needed")).select("number", F.get("by", F.col("needed") - 1)["place"].alias("place"))
+
+
+def boilerplate(documents: DataFrame) -> DataFrame:
+    """The hashes (``line``) of lines on at least ``MIN_SITES`` sites, from a stored ``line_table``."""
+    placed = documents.select("number", "site", "lines").join(copies_on_one_site(documents), "number", "left")
+    each = stored(placed.select(F.coalesce("place", "site").alias("site"), F.explode("lines").alias("line")), "lines")
+    sketched = each.groupBy("line").agg(F.count("*").alias("docs"), F.hll_sketch_agg("site").alias("sites"))
     estimated = stored(
         sketched.where(F.col("docs") >= MIN_SITES)
-        .select("line", "docs", F.hll_sketch_estimate("sites").alias("sites"), F.hll_sketch_estimate("distinct").alias("distinct"))
-        .where(_spread(F.col("sites"), F.col("distinct"), F.col("docs"), -NEAR)),
+        .select("line", F.hll_sketch_estimate("sites").alias("sites"))
+        .where(F.col("sites") >= MIN_SITES * (1 - NEAR)),
         "line-spread",
     )
-    sure = _spread(F.col("sites"), F.col("distinct"), F.col("docs"), NEAR)
+    sure = F.col("sites") >= MIN_SITES * (1 + NEAR)
     near = each.join(estimated.where(~sure).select("line"), "line", "left_semi")
     # Distinct pairs first, so that a very common line is never gathered in one task.
-    sites = near.groupBy("line", "site").agg(F.count("*").alias("docs")).groupBy("line").agg(
-        F.count("*").alias("sites"), F.sum("docs").alias("docs")
-    )
-    anchors = near.groupBy("line", "anchor").count().groupBy("line").agg(F.count("*").alias("distinct"))
-    exact = sites.join(anchors, "line").where(_spread(F.col("sites"), F.col("distinct"), F.col("docs")))
+    exact = near.distinct().groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= MIN_SITES)
     return estimated.where(sure).select("line").union(exact.select("line"))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerspark.llm import quality
+import random
+
+from ledgerspark.llm import lines, quality
 
 
 def test_a_host_of_nearly_empty_template_pages_is_rejected(spark):
@@ -20,3 +22,30 @@ def test_kept_documents_lose_their_hosts_boilerplate_lines(spark):
     kept = {r.doc_id: r for r in quality.kept_documents(table).collect()}
     assert all(kept[i].text == f"\n{text}" and kept[i].n_chars == len(text) + 1 for i, text in enumerate(own))
     assert kept[90] == rows[-1]  # the lines are no boilerplate on another host
+
+
+def _removed(spark, rows):
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    return {r.doc_id: r.n_removed for r in lines.without_boilerplate(table).collect()}
+
+
+def _story(name, words=240):
+    return "\n".join(" ".join(f"{name}x{at + k}" for k in range(12)) for at in range(0, words, 12))
+
+
+def test_copies_of_one_document_leave_a_common_line_common(spark):
+    line = "subscribe to our letter for more"
+    rows = [(i, f"{_story(i)}\n{line}", f"site{i % 12}") for i in range(60)]
+    assert set(_removed(spark, rows).values()) == {1}
+    rows += [(1000 + i, f"{_story('copied')}\n{line}", f"site{i % 12}") for i in range(100)]
+    assert set(_removed(spark, rows).values()) == {1}
+
+
+def test_edited_copies_on_many_sites_keep_their_lines(spark):
+    draw, rows = random.Random(4), []
+    for i in range(1000):
+        words = _story("edited", 600).split(" ")
+        for k in range(3):
+            words[draw.randrange(len(words))] = f"edit{i}x{k}"
+        rows.append((i, " ".join(words), f"site{i % 25}"))
+    assert set(_removed(spark, rows).values()) == {0}
