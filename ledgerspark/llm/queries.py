@@ -50,12 +50,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Links and near-duplicate component of every embedding, with a warning if an audit misses too many links."""
+    """Links and near-duplicate component of every embedding.
+
+    If an audit misses too many links, the search is repeated over more shards, and at last a warning tells.
+    """
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
-    found = stored(vectors.near_duplicates(embeddings), "near-vectors")
-    recall = vectors.audited_recall(embeddings, found)
-    if recall < MIN_RECALL:
-        warnings.warn(f"only {recall:.1%} of the audited links between embeddings were found")
+    for wider in (1, 2, 4):
+        found = stored(vectors.near_duplicates(embeddings, wider * vectors.SHARDS_EACH), "near-vectors")
+        recall = vectors.audited_recall(embeddings, found)
+        if recall >= MIN_RECALL:
+            return found
+    warnings.warn(f"only {recall:.1%} of the audited links between embeddings were found")
     return found
 
 

@@ -55,11 +55,23 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def usual_length(vectors: DataFrame) -> int:
+    """The most common number of components."""
+    most = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return most["length"] if most else 1
+
+
+def with_heads(vectors: DataFrame, length: int) -> DataFrame:
+    """``vectors`` with ``head``: the first ``length`` components, filled up with zeros."""
+    filled = F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), length)), 1, length)
+    return vectors.withColumn("head", F.when(F.size("vector") == length, F.col("vector")).otherwise(filled))
+
+
 def centroids(vectors: DataFrame, rows: int, seed: int = 7) -> np.ndarray:
     """Directions of about one cluster for each ``SHARD_ROWS`` vectors, from a bounded sample."""
     share = min(1.0, SAMPLE_ROWS / max(rows, 1))
     sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).orderBy("id").limit(SAMPLE_ROWS)
-    points = np.array([r["vector"] for r in sample.select("vector").toLocalIterator()])
+    points = np.array([r["head"] for r in sample.select("head").toLocalIterator()])
     if not len(points):
         return np.zeros((0, 1))
     count = min(max(1, round(rows / SHARD_ROWS)), max(1, len(points) // 4))
@@ -73,19 +85,23 @@ def centroids(vectors: DataFrame, rows: int, seed: int = 7) -> np.ndarray:
     return centres
 
 
-def sharded(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each vector once for each of its shards, with the nearest of them as ``home``."""
-    each = min(SHARDS_EACH, len(centres))
+def sharded(vectors: DataFrame, centres: np.ndarray, shards_each: int = SHARDS_EACH) -> DataFrame:
+    """Each vector once for each of its shards, with the nearest of them as ``home``.
+
+    Vectors of different lengths never share a shard, so nothing links them.
+    """
+    each = min(shards_each, len(centres))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                near = np.argsort(-(_matrix(batch.column("vector")) @ centres.T), axis=1, kind="stable")[:, :each]
+                near = np.argsort(-(_matrix(batch.column("head")) @ centres.T), axis=1, kind="stable")[:, :each]
+                near = near + batch.column("length").to_numpy()[:, None].astype(np.int64) * len(centres)
                 at = pa.array(np.repeat(np.arange(batch.num_rows), each))
                 columns = [pa.array(near.ravel()), pa.array(np.repeat(near[:, 0], each)), *(batch.column(c).take(at) for c in ("id", "copies", "vector"))]
                 yield pa.RecordBatch.from_arrays(columns, names=["shard", "home", "id", "copies", "vector"])
 
-    return vectors.select("id", "copies", "vector").mapInArrow(
+    return vectors.select("id", "copies", "vector", "head", F.size("vector").alias("length")).mapInArrow(
         run, "shard bigint, home bigint, id bigint, copies bigint, vector array<double>"
     )
 
@@ -249,16 +265,17 @@ def _searched(members: DataFrame, graph: DataFrame, vectors: DataFrame) -> DataF
         done = done.union(asked.select("id", "shard"))
 
 
-def near_duplicates(embeddings: DataFrame) -> DataFrame:
+def near_duplicates(embeddings: DataFrame, shards_each: int = SHARDS_EACH) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
     Null, zero and non-finite vectors, and those without id, are linked with nothing
-    and kept. Rows that share an id count as one component. All vectors must have one
-    length.
+    and kept. Rows that share an id count as one component. Vectors of different lengths
+    aren't linked. More ``shards_each`` find more links and cost more.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
     vectors = stored(unit_vectors(rows), "vectors")
-    members = stored(sharded(vectors, centroids(vectors, vectors.count())), "shards")
+    heads = with_heads(vectors, usual_length(vectors))
+    members = stored(sharded(heads, centroids(heads, heads.count()), shards_each), "shards")
     near = members.groupBy("shard").applyInArrow(_linked_shard, "id bigint, neighbour bigint")
     graph = stored(near.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours")), "neighbours")
     found = _searched(members, graph, vectors)
@@ -279,12 +296,18 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def audited_recall(embeddings: DataFrame, found: DataFrame, queries: int = 500) -> float:
-    """Share of the links of some vectors that ``found`` has, by comparing those with all rows."""
+def audited_recall(embeddings: DataFrame, found: DataFrame, queries: int = 1000) -> float:
+    """Share of the links of some vectors that ``found`` has, by comparing those with all rows.
+
+    The sample is drawn from all vectors of the usual length, linked or not, so that links
+    which the search missed altogether lower the share too.
+    """
     rows = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"))
-    vectors = unit_vectors(rows)
-    sample = found.where("n_links > 0").orderBy(F.xxhash64("vec_id")).limit(queries).select(F.col("vec_id").alias("id"), "n_links")
-    asked = vectors.join(sample, "id").select("vector", "copies", "n_links").toPandas()
+    usable = unit_vectors(rows)
+    vectors = usable.where(F.size("vector") == usual_length(usable))
+    sample = vectors.select("id").orderBy(F.xxhash64("id"), "id").limit(queries)
+    known = found.select(F.col("vec_id").alias("id"), "n_links").join(sample, "id")
+    asked = vectors.join(known, "id").select("vector", "n_links").toPandas()
     if asked.empty:
         return 1.0
     points = np.stack(asked["vector"])
