@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.joins import bounded_broadcast
 from ledgerspark.schema import FACT_COLUMNS, STATUS_SUCCESS
 
+RESENT_END = "_resend.csv"
+MAX_BROADCAST_FILES = 100_000
+
 
 def late_transactions(fact: DataFrame) -> DataFrame:
     """Fact rows dated outside the month of the file that delivered them (or with no file month)."""
@@ -145,3 +148,39 @@ def catalogue_mismatches(view: DataFrame, products: DataFrame, *, max_catalogue_
     return j.select("product_name", "product_category", issue.alias("issue"), "rows", "revenue").filter(
         F.col("issue").isNotNull()
     )
+
+
+def resent_file_overlap(view: DataFrame) -> DataFrame:
+    """What each resent file repeats from its original, which revenue reports count twice.
+
+    Rows of both files meet by transaction id in one aggregation, so a transaction that is
+    repeated very often is summed up before the shuffle. A resent file can itself be the
+    original of another one.
+    """
+    name = F.col("source_file")
+    known = view.select("source_file", "transaction_id", "net_revenue")
+    resent = known.where(name.endswith(RESENT_END))
+    files = resent.select(name.alias("resent_file")).distinct()
+    originals = known.where(name.endswith(".csv")).withColumn(
+        "resent_file", F.concat(F.substring(name, F.lit(1), F.length(name) - 4), F.lit(RESENT_END))
+    )
+    originals = originals.join(bounded_broadcast(files, MAX_BROADCAST_FILES), "resent_file", "left_semi")
+    nothing = F.lit(None).cast("decimal(18,2)").alias("net_revenue")
+    both = resent.select(name.alias("resent_file"), "transaction_id", "net_revenue", F.lit(1).alias("new"), F.lit(0).alias("old")).union(
+        originals.select("resent_file", "transaction_id", nothing, F.lit(0), F.lit(1))
+    )
+    per_id = both.groupBy("resent_file", "transaction_id").agg(
+        F.sum("new").alias("new"), F.sum("old").alias("old"), F.sum("net_revenue").alias("revenue")
+    )
+    repeated = F.col("transaction_id").isNotNull() & (F.col("new") > 0) & (F.col("old") > 0)
+    totals = per_id.groupBy("resent_file").agg(
+        F.sum("new").alias("rows"),
+        F.sum(F.when(repeated, F.col("new")).otherwise(0)).alias("repeated_rows"),
+        F.coalesce(F.sum(F.when(repeated, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias("repeated_revenue"),
+        F.sum(F.when(repeated, 0).otherwise(F.col("old"))).alias("original_only_rows"),
+    )
+    file = F.col("resent_file")
+    original = F.concat(F.substring(file, F.lit(1), F.length(file) - len(RESENT_END)), F.lit(".csv"))
+    return totals.select(
+        file.alias("source_file"), original.alias("original_file"), "rows", "repeated_rows", "repeated_revenue", "original_only_rows"
+    )

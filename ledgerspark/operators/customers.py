@@ -173,3 +173,18 @@ def top_products_by_category(view: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(g, ("product_category",), "revenue", k, salt_from="product_name").select(
         "product_category", "product_name", "revenue", "units", "returns", "rank"
     )
+
+
+def customer_segment_changes(view: DataFrame) -> DataFrame:
+    """Customers recorded under more than one segment: months, lines and revenue under each.
+
+    The window runs over one row per customer and segment, so its groups stay small.
+    """
+    lines = _with_customer(view).where("customer_segment IS NOT NULL")
+    per_segment = lines.groupBy("customer_id", "customer_segment").agg(
+        F.array_sort(F.collect_set("yearmonth")).alias("months"),
+        F.count("*").alias("lines"),
+        F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+    )
+    segments = F.count("*").over(Window.partitionBy("customer_id"))
+    return per_segment.withColumn("segments", segments).where("segments > 1").drop("segments")

@@ -19,6 +19,7 @@ from ledgerspark.operators import (
     economics,
     headers,
     monitoring,
+    profiles,
     revenue,
     risk,
     series,
@@ -359,3 +360,22 @@ def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.month_completeness(tables.drop_files(spark, folder), tables.sales_fact(spark, folder))
+
+
+# What is odd in the deliveries.
+
+
+def customer_segment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segment_changes(_view(spark, folder))
+
+
+def resent_file_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.resent_file_overlap(_view(spark, folder))
+
+
+def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.profile_raw_columns(tables.sales_drops(spark, folder))
+
+
+def branch_month_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.branch_month_outliers(_view(spark, folder), tables.drop_files(spark, folder))

@@ -73,6 +73,10 @@ REPORTS = [
     "salesperson_churn_impact",
     "product_affinity",
     "month_completeness",
+    "branch_month_outliers",
+    "customer_segment_changes",
+    "profile_raw_columns",
+    "resent_file_overlap",
 ]
 
 # Reports whose registered job has a different output shape than the pure plan.
