@@ -5,7 +5,7 @@
   partitions of affected files. The rows to keep are checkpointed first, so
   the rewrite never reads the files it replaces.
 * The monthly summary table is rebuilt in full from the fact, schema included.
-* Rejected drop rows are written, with their reasons, to a quarantine table.
+* Rejected drop rows are written, with their reasons, to a quarantine table partitioned by reason.
 * Files that reached the fact without a successful run-log row (a crash between
   the fact write and the log append) get that row, with the counts the fact holds.
 """
@@ -100,16 +100,25 @@ def refresh_monthly_analytics(fact: DataFrame, path: str) -> None:
     views.monthly_analytics(fact).write.mode("overwrite").parquet(path)
 
 
-def _replace_quarantine(rejected: DataFrame, files: DataFrame, path: str) -> None:
-    """Replaces the quarantined rows of ``files``. A file that had some and has none left gets one row without reason."""
-    spark, rows = files.sparkSession, rejected
+def _replace_files(rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Replaces the rows of ``files`` in the table at ``path``, which is partitioned by ``reason``.
+
+    There are far more files than reasons, so a folder for each file would cost more than its rows. Rows of
+    other files are written again. The earlier ones are only given up once all new ones are written. A reason
+    that no row has any more keeps one row without file, which readers leave out.
+    """
+    spark = files.sparkSession
     table = spark._jvm.org.apache.hadoop.fs.Path(path)
     if table.getFileSystem(spark._jsc.hadoopConfiguration()).exists(table):
+        if files.isEmpty():
+            return
         require_checkpoint_dir(spark)
-        before = read_quarantine(spark, path).select("source_file").distinct().join(files, "source_file", "left_semi")
-        clear = before.join(rejected.select("source_file").distinct(), "source_file", "left_anti").checkpoint(eager=True)
-        rows = rejected.unionByName(clear, allowMissingColumns=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(path)
+        rows = rows.checkpoint(eager=True)
+        before = spark.read.schema(rows.schema).parquet(path)
+        rows = before.where("source_file IS NOT NULL").join(files, "source_file", "left_anti").unionByName(rows)
+        emptied = before.select("reason").distinct().join(rows.select("reason").distinct(), "reason", "left_anti")
+        rows = rows.unionByName(emptied.checkpoint(eager=True), allowMissingColumns=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("reason").parquet(path)
 
 
 def write_quarantine(drops: DataFrame, path: str) -> None:
@@ -117,20 +126,20 @@ def write_quarantine(drops: DataFrame, path: str) -> None:
 
     A file's rows replace those of an earlier run, also when none of its rows are rejected any more.
     """
-    _replace_quarantine(cleaning.quarantine_rejected_rows(drops), drops.select("source_file").distinct(), path)
+    _replace_files(cleaning.quarantine_rejected_rows(drops), drops.select("source_file").distinct(), path)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The rejected rows at ``path``, with their reasons."""
     strings = [T.StructField(c, T.StringType()) for c in (*RAW_COLUMNS, "reason", "source_file")]
-    return spark.read.schema(T.StructType(strings)).parquet(path).where("reason IS NOT NULL")
+    return spark.read.schema(T.StructType(strings)).parquet(path).where("source_file IS NOT NULL")
 
 
 def recover_rejected_rows(spark: SparkSession, quarantine: str, recovered: str, now: dt.datetime | None = None) -> None:
     """Moves quarantined rows whose date or price is readable in another notation to the table at ``recovered``.
 
-    They arrive there as fact rows and the rest stays in quarantine. Both tables are replaced file by
-    file, the recovered rows first. So a run that was stopped between the two is repeated without
+    They arrive there as fact rows and the rest stays in quarantine. In both tables whole files are
+    replaced, the recovered rows first. So a run that was stopped between the two is repeated without
     doubling rows, and a second run finds nothing to move.
     """
     require_checkpoint_dir(spark)
@@ -138,18 +147,16 @@ def recover_rejected_rows(spark: SparkSession, quarantine: str, recovered: str,
     readable = F.col("reason").isNull()
     loaded_at = F.lit(now or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     rows = tagged.where(readable).select(*[c for c in FACT_COLUMNS if c != "loaded_at"], loaded_at.alias("loaded_at"), F.col("quarantined_for").alias("reason"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(recovered)
     touched = tagged.where(readable).select("source_file").distinct()
+    _replace_files(rows, touched, recovered)
     left = tagged.where(~readable).select("_raw.*", "source_file", F.col("quarantined_for").alias("reason"))
     others = read_quarantine(spark, quarantine).where(~F.col("reason").isin(*cleaning.REREADABLE))
-    # Settled before their partitions are replaced.
-    remaining = left.unionByName(others).join(touched, "source_file", "left_semi").checkpoint(eager=True)
-    _replace_quarantine(remaining, touched, quarantine)
+    _replace_files(left.unionByName(others).join(touched, "source_file", "left_semi"), touched, quarantine)
 
 
 def read_recovered(spark: SparkSession, path: str) -> DataFrame:
     """The recovered rows at ``path``: the fact columns, and why each was rejected as ``reason``."""
-    return spark.read.schema(T.StructType([*FACT_SCHEMA.fields, T.StructField("reason", T.StringType())])).parquet(path)
+    return spark.read.schema(T.StructType([*FACT_SCHEMA.fields, T.StructField("reason", T.StringType())])).parquet(path).where("source_file IS NOT NULL")
 
 
 def repair_run_log(spark: SparkSession, wh: Warehouse, *, now: dt.datetime | None = None) -> DataFrame:
