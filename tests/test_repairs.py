@@ -82,3 +82,15 @@ def test_a_corrected_file_leaves_no_rejections_and_an_emptied_one_no_export(spar
     for drops, files in ((good, ["a.csv", "b.csv"]), (bad, ["b.csv"])):
         staged.export_clean_csv(cleaning.clean_sales_rows(drops), exported, drops)
         assert sorted(r.source_file for r in staged.exported_row_counts(spark, exported).collect()) == files
+
+
+def test_rejections_of_many_files_share_few_data_files(spark, tmp_path):
+    quarantine, recovered = tmp_path / "quarantine", tmp_path / "recovered"
+    bad = [{"source_file": f"{i:03}.csv", "unit_price": "$7" if i % 2 else "?"} for i in range(200)]
+    maintenance.write_quarantine(_drops(spark, *bad), str(quarantine))
+    maintenance.write_quarantine(_drops(spark, {"source_file": "000.csv"}, {"source_file": "002.csv", "date": "?"}), str(quarantine))
+    maintenance.recover_rejected_rows(spark, str(quarantine), str(recovered))
+    left = maintenance.read_quarantine(spark, str(quarantine)).groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in left} == {"bad_price": 98, "bad_date": 1}
+    assert maintenance.read_recovered(spark, str(recovered)).count() == 100
+    assert all(len(list(table.rglob("*.parquet"))) < 100 for table in (quarantine, recovered))
