@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerspark.schema import FACT_COLUMNS, FACT_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
+from ledgerspark.sources.layout import together
 
 PARTITION = "source_file"
 
@@ -84,9 +85,7 @@ def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def _for_write(rows: DataFrame) -> DataFrame:
-    # Group each file's rows into few output files; adaptive execution splits a
-    # very large file over several tasks and merges small ones.
-    return rows.select(*FACT_STORED_COLUMNS).hint("rebalance", PARTITION)
+    return together(rows.select(*FACT_STORED_COLUMNS), PARTITION)
 
 
 def append_fact(rows: DataFrame, wh: Warehouse) -> None:
