@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerspark.functions import parse_decimal, parse_int
 from ledgerspark.schema import CLEAN_COLUMNS, DECIMAL_COLUMNS, STRING_WIDTHS
+from ledgerspark.sources.layout import together
 
 EXPORT_PARTITION = "export_file"
 NULL_TOKENS = ("NULL", "null", "")
@@ -41,9 +42,7 @@ def export_clean_csv(clean: DataFrame, folder: str, files: DataFrame | None = No
     those of an earlier export.
     """
     (
-        clean.select(*CLEAN_COLUMNS, F.col("source_file").alias(EXPORT_PARTITION))
-        # Few files per folder: adaptive execution splits a very large file and merges small ones.
-        .hint("rebalance", EXPORT_PARTITION)
+        together(clean.select(*CLEAN_COLUMNS, F.col("source_file").alias(EXPORT_PARTITION)), EXPORT_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
