@@ -25,3 +25,14 @@ def test_all_links_of_loosely_similar_copies_count(spark):
     table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
     found = {r.doc_id: r.component_id for r in minhash.near_duplicates(table).collect()}
     assert [found[i] for i in range(500)] == component
+
+
+def test_no_pair_at_the_limit_is_missed(spark):
+    pairs, rows = 3000, []
+    for i in range(pairs):
+        words = [f"{i}w{j}" for j in range(104)]
+        changed = 14 if i % 10 else 15  # of 100 shingles; 86 / 114 is enough, 85 / 115 is not
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-changed] + [f"{i}new{j}" for j in range(changed)]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in minhash.near_duplicates(table).collect()}
+    assert [i for i in range(pairs) if found[2 * i + 1] != (2 * i if i % 10 else 2 * i + 1)] == []
