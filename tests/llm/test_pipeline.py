@@ -27,3 +27,12 @@ def test_run_gives_the_documents_with_ids(spark, docs, tmp_path):
 def test_line_dedup_keeps_columns_named_like_its_counts(spark):
     table = spark.createDataFrame([(1, "one\ntwo", "a", 77, 78, 7)], "doc_id long, text string, source string, n_lines int, n_removed int, n_chars long")
     assert [tuple(r) for r in corpus_pipeline.line_dedup(spark, table, "").collect()] == [(1, "one\ntwo", "a", 77, 78, 7)]
+
+
+def test_near_dedup_drops_copies_without_common_minhash_groups(spark):
+    rows = []
+    for i in (155, 478):  # similar enough (86 of 114 shingles), though no group of each collection agrees
+        words = [f"{i}w{j}" for j in range(104)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-14] + [f"{i}new{j}" for j in range(14)]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.near_dedup(spark, table, "").collect()) == [310, 956]
