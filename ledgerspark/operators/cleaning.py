@@ -11,11 +11,11 @@ Surviving rows keep their text, except that the region is title-cased and a
 missing product name gets a placeholder. Numbers parse strictly; negative unit
 counts are flipped; stored money measures are kept as delivered.
 
-All of it is one lazy plan with a single shuffle: an aggregation on the raw
-row that counts its copies (partial aggregation collapses repeats before the
-exchange). Each distinct row is then tagged with its first failure, and the
-clean rows, the per-file quality report and the quarantine all derive from
-that tagged plan.
+Few rows are repeated, so whole rows are not shuffled to find copies. A first
+job counts a hash of each row, and only rows whose hash occurs more than once are
+grouped by all their strings. Each distinct row is then tagged with its first
+failure, and the clean rows, the per-file quality report and the quarantine all
+derive from that tagged plan.
 """
 
 from __future__ import annotations
@@ -49,6 +49,9 @@ DROP_UNKNOWN_PRODUCT = " - Unknown Product"
 
 _RAW = "_raw"
 
+# Hashes of repeated rows that are broadcast; with more, all rows are grouped.
+MAX_BROADCAST_REPEATS = 2_000_000
+
 
 def _non_negative_int(col: Column) -> Column:
     return F.abs(col.cast("long")).try_cast("int")
@@ -59,14 +62,29 @@ def _reject(df: DataFrame, failed: Column, reason: str) -> DataFrame:
     return df.withColumn("reason", F.coalesce(F.col("reason"), F.when(failed, F.lit(reason))))
 
 
-def dedupe_rows(raw: DataFrame) -> DataFrame:
+def _repeated_codes(coded: DataFrame, max_codes: int) -> DataFrame | None:
+    """Each ``_code`` that more than one row has, for a broadcast; nothing if there are more than ``max_codes``."""
+    repeated = coded.groupBy("_code").count().where("count > 1").select("_code")
+    found = repeated.limit(max_codes + 1).toArrow()
+    return F.broadcast(coded.sparkSession.createDataFrame(found, "_code long")) if found.num_rows <= max_codes else None
+
+
+def dedupe_rows(raw: DataFrame, *, max_broadcast_repeats: int = MAX_BROADCAST_REPEATS) -> DataFrame:
     """One row per distinct raw row of each file, with ``copies``, the raw strings kept in ``_raw``, and no reason yet.
 
-    Rows count as equal when all 24 strings and the file agree (nulls equal);
-    partial aggregation collapses repeats before the shuffle.
+    Rows count as equal when all 24 strings and the file agree (nulls equal). Equal
+    rows have equal hashes, so a row whose hash is unique has no copy. Partial
+    aggregation collapses the others before the shuffle.
     """
     keys = [*RAW_COLUMNS, "source_file"]
-    return raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).select(
+    coded = raw.select(*keys, F.xxhash64(*keys).alias("_code"))
+    repeated = _repeated_codes(coded, max_broadcast_repeats)
+    if repeated is None:
+        distinct = _counted(raw, keys)
+    else:
+        single = coded.join(repeated, "_code", "left_anti").select(*keys, F.lit(1).cast("long").alias("copies"))
+        distinct = single.unionByName(_counted(coded.join(repeated, "_code", "left_semi"), keys))
+    return distinct.select(
         *keys,
         "copies",
         F.struct(*RAW_COLUMNS).alias(_RAW),
@@ -74,6 +92,10 @@ def dedupe_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def _counted(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def parse_txn_date(df: DataFrame, fmt: str = "dd-MM-yyyy") -> DataFrame:
     """Adds ``txn_date`` from the raw ``date``; a missing or impossible date is a ``bad_date``."""
     out = df.withColumn("txn_date", parse_drop_date(F.col("date"), fmt))
@@ -230,26 +252,24 @@ def rejected_rows_of(tagged: DataFrame, *, chunk: int = DUPLICATE_CHUNK) -> Data
     expands to at most ``chunk`` rows, so no task builds more than one chunk
     however often a row repeats.
     """
-    raw_cols = [F.col(f"{_RAW}.{c}").alias(c) for c in RAW_COLUMNS]
-    failed = tagged.filter(F.col("reason").isNotNull()).select(*raw_cols, "source_file", "reason")
-    extra = F.col("copies") - 1
-    chunks = (
-        tagged.filter(extra > 0)
-        .select(
-            _RAW,
-            "source_file",
-            extra.alias("_extra"),
-            F.explode(F.sequence(F.lit(0), ((extra - 1) / F.lit(chunk)).cast("long"))).alias("_chunk"),
-        )
-        .repartition("source_file", "_chunk", F.xxhash64(_RAW))
+    reason, extra = F.col("reason"), F.col("copies") - 1
+
+    def piece(why: Column, number: Column, rows: Column) -> Column:
+        return F.struct(why.alias("reason"), number.cast("long").alias("number"), rows.cast("int").alias("rows"))
+
+    failed = F.filter(F.array(piece(reason, F.lit(-1), F.lit(1))), lambda own: own["reason"].isNotNull())
+    numbers = F.slice(F.sequence(F.lit(0).cast("long"), F.ceil(extra / F.lit(chunk))), F.lit(2), F.ceil(extra / F.lit(chunk)).cast("int"))
+    chunks = F.transform(numbers, lambda n: piece(F.lit(REASON_DUPLICATE), n, F.least(F.lit(chunk), extra - (n - 1) * F.lit(chunk))))
+    pieces = (
+        tagged.filter(reason.isNotNull() | (extra > 0))
+        .select(_RAW, "source_file", F.explode(F.concat(failed, chunks)).alias("_piece"))
+        .repartition("source_file", "_piece.number", F.xxhash64(_RAW))
     )
-    size = F.least(F.lit(chunk), F.col("_extra") - F.col("_chunk") * F.lit(chunk)).cast("int")
-    copies = chunks.select(
-        *raw_cols,
+    return pieces.select(
+        *[F.col(f"{_RAW}.{c}").alias(c) for c in RAW_COLUMNS],
         "source_file",
-        F.explode(F.array_repeat(F.lit(REASON_DUPLICATE), size)).alias("reason"),
+        F.explode(F.array_repeat("_piece.reason", F.col("_piece.rows"))).alias("reason"),
     )
-    return copies.unionByName(failed)
 
 
 def quarantine_rejected_rows(raw: DataFrame, *, price_prefixes: tuple[str, ...] = ("Rs.",)) -> DataFrame:

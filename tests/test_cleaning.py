@@ -119,6 +119,16 @@ def test_duplicates_expand_in_chunks(spark):
     assert len(rejected) + cleaning.clean_sales_rows(raw).count() == raw.count()
 
 
+def test_only_rows_with_copies_are_grouped(spark, raw):
+    distinct = cleaning.dedupe_rows(raw)
+    plan = distinct._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    grouped = cleaning.dedupe_rows(raw, max_broadcast_repeats=0)
+    assert "LeftAnti" not in grouped._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, distinct.collect())) == sorted(map(str, grouped.collect()))
+    assert distinct.where("copies > 1").count() == 1
+
+
 def test_quarantine_table_keeps_all_raw_columns(spark, raw, tmp_path):
     from ledgerspark.plans import maintenance
 
