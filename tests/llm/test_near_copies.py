@@ -36,3 +36,13 @@ def test_no_pair_at_the_limit_is_missed(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     found = {r.doc_id: r.component_id for r in minhash.near_duplicates(table).collect()}
     assert [i for i in range(pairs) if found[2 * i + 1] != (2 * i if i % 10 else 2 * i + 1)] == []
+
+
+def test_texts_are_hashed_before_they_would_be_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"some made-up text with the number {i}") for i in range(20)], "id bigint, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = minhash._lowest(docs, docs.select("id"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" in plan.split("MapInArrow")[0]
