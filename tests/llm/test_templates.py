@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from ledgerspark.llm import lines, quality
+from ledgerspark.llm.arrays import BLOCK_BYTES
 
 
 def test_a_host_of_nearly_empty_template_pages_is_rejected(spark):
@@ -49,3 +52,12 @@ def test_edited_copies_on_many_sites_keep_their_lines(spark):
             words[draw.randrange(len(words))] = f"edit{i}x{k}"
         rows.append((i, " ".join(words), f"site{i % 25}"))
     assert set(_removed(spark, rows).values()) == {0}
+
+
+def test_texts_are_returned_in_small_blocks():
+    texts = [f"line {i}\n" + "word " * 100_000 for i in range(12)]
+    rows = pa.array([{"doc_id": i} for i in range(12)])
+    batch = pa.RecordBatch.from_arrays([rows, pa.array(texts), pa.array([None] * 12, pa.list_(pa.int64()))], names=["row", "text", "common"])
+    out = list(lines._cut(iter([batch])))
+    assert [t for part in out for t in part.column("text").to_pylist()] == texts
+    assert len(out) > 1 and max(sum(map(len, part.column("text").to_pylist())) for part in out) <= BLOCK_BYTES
