@@ -12,8 +12,8 @@ missing product name gets a placeholder. Numbers parse strictly; negative unit
 counts are flipped; stored money measures are kept as delivered.
 
 Few rows are repeated, so whole rows are not shuffled to find copies. A first
-job counts a hash of each row, and only rows whose hash occurs more than once are
-grouped by all their strings. Each distinct row is then tagged with its first
+job counts a hash of each row's transaction id and file, and only rows whose hash
+occurs more than once are grouped by all their strings. Each distinct row is then tagged with its first
 failure, and the clean rows, the per-file quality report and the quarantine all
 derive from that tagged plan.
 """
@@ -73,11 +73,11 @@ def dedupe_rows(raw: DataFrame, *, max_broadcast_repeats: int = MAX_BROADCAST_RE
     """One row per distinct raw row of each file, with ``copies``, the raw strings kept in ``_raw``, and no reason yet.
 
     Rows count as equal when all 24 strings and the file agree (nulls equal). Equal
-    rows have equal hashes, so a row whose hash is unique has no copy. Partial
+    rows have the same transaction id, so a row whose id is unique in its file has no copy. Partial
     aggregation collapses the others before the shuffle.
     """
     keys = [*RAW_COLUMNS, "source_file"]
-    coded = raw.select(*keys, F.xxhash64(*keys).alias("_code"))
+    coded = raw.select(*keys, F.xxhash64("transaction_id", "source_file").alias("_code"))
     repeated = _repeated_codes(coded, max_broadcast_repeats)
     if repeated is None:
         distinct = _counted(raw, keys)

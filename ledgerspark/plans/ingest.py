@@ -7,7 +7,7 @@ One run is a handful of Spark jobs, whatever the number of files:
    writes to the fact cannot change which files the run covers;
 2. the raw rows of files whose header passes are cleaned in one plan and
    written in one job, appended (incremental) or replacing those files'
-   partitions (forced);
+   rows (forced);
 3. per-file counts come from what was written: clean rows are the fact rows
    stamped with this run's load time, raw rows a count of the drop rows;
 4. one run-log row per file is appended, ids continuing the log, and the
@@ -32,6 +32,7 @@ from ledgerspark.plans import warehouse as wh_tables
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schema import (
     ERROR_MESSAGE_WIDTH,
+    FACT_COLUMNS,
     STATUS_FAILED,
     STATUS_LOAD_FAILED,
     STATUS_SUCCESS,
@@ -51,10 +52,11 @@ def run_files(spark: SparkSession, wh: Warehouse, names: DataFrame) -> DataFrame
     """The fact rows of the named files.
 
     The comparison makes the name list selective in Spark's eyes, so the scan
-    reads only those files' partitions.
+    reads only the partitions with those files.
     """
-    listed = bounded_broadcast(names.filter(F.col("source_file") >= ""), MAX_BROADCAST_FILES)
-    return wh_tables.read_fact(spark, wh).join(listed, "source_file", "left_semi")
+    listed = names.filter(F.col("source_file") >= "").select("source_file", wh_tables.file_group())
+    listed = bounded_broadcast(listed, MAX_BROADCAST_FILES)
+    return wh_tables.stored_fact(spark, wh).join(listed, [wh_tables.PARTITION, "source_file"], "left_semi").select(*FACT_COLUMNS)
 
 
 def _between_names(drops: DataFrame, names: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def _write_clean(
     raw = drops.join(names, "source_file", "left_semi")
     rows = cleaning.clean_sales(raw, loaded_at)
     if force:
-        wh_tables.replace_fact_files(rows, wh)
+        wh_tables.replace_fact_files(rows, names, wh)
     else:
         wh_tables.append_fact(rows, wh)
 
@@ -183,8 +185,7 @@ def load_files(
             .join(errors, "source_file", "left_anti")
             .checkpoint(eager=True)
         )
-        for row in stale.toLocalIterator():
-            wh_tables.empty_fact_file(spark, wh, row.source_file)
+        wh_tables.remove_fact_files(stale, wh)
 
     report = (
         manifest.join(raw_counts, "source_file", "left")

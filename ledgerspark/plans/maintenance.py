@@ -2,7 +2,7 @@
 
 * Double loads: a file loaded twice holds two copies of its rows under two
   load times. The repair keeps each file's latest load and rewrites only the
-  partitions of affected files. The rows to keep are checkpointed first, so
+  partitions with affected files. The rows to keep are checkpointed first, so
   the rewrite never reads the files it replaces.
 * The monthly summary table is rebuilt in full from the fact, schema included.
 * Rejected drop rows are written, with their reasons, to a quarantine table partitioned by reason.
@@ -62,7 +62,7 @@ def repair_double_loads(spark: SparkSession, wh: Warehouse, *, max_broadcast_fil
         .select(*fact.columns)
         .checkpoint(eager=True)
     )
-    wh_tables.replace_fact_files(keep, wh)
+    wh_tables.replace_fact_files(keep, affected, wh)
     return affected.select("source_file", "loads")
 
 
@@ -73,8 +73,8 @@ def _resent_name(source_file: Column) -> Column:
 def merge_resent_transactions(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Takes out of each resent file's original the transactions that the resent file has too.
 
-    Only originals that lose rows are rewritten; one left without rows disappears from the fact. Rows
-    without transaction id stay, and so do repeats within a file. Returns the rewritten files.
+    Only originals that lose rows are changed; one left without rows disappears from the fact. Rows
+    without transaction id stay, and so do repeats within a file. Returns the changed files.
     """
     require_checkpoint_dir(spark)
     names = wh_tables.read_fact(spark, wh).select("source_file").distinct()
@@ -89,9 +89,8 @@ def merge_resent_transactions(spark: SparkSession, wh: Warehouse) -> DataFrame:
     counts = marked.groupBy("source_file").agg(F.count_if(~stays).alias("rows_replaced"), F.count_if(stays).alias("rows_left"))
     changed = counts.where("rows_replaced > 0").checkpoint(eager=True)
     kept = marked.where(stays).join(changed.select("source_file"), "source_file", "left_semi")
-    wh_tables.replace_fact_files(kept, wh)
-    for row in changed.where("rows_left = 0").toLocalIterator():
-        wh_tables.empty_fact_file(spark, wh, row.source_file)
+    wh_tables.replace_fact_files(kept, changed, wh)
+    wh_tables.remove_fact_files(changed.where("rows_left = 0"), wh)
     return changed
 
 

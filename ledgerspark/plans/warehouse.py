@@ -1,10 +1,10 @@
 """The warehouse tables the load pipeline writes: the sales fact and the run log.
 
-Both are Parquet catalog tables at a location the caller chooses. The fact
-is partitioned by ``source_file``: a file is the unit of load, retry and
-replacement, so replacing a file's rows rewrites one partition and the
-pending-file check reads only the partition column. The run log is an
-append-only table.
+Both are Parquet catalog tables at a location the caller chooses. A file is the
+unit of load, retry and replacement, but there can be very many small ones. So
+the fact is partitioned by groups of files: all rows of a file are in the group
+that the hash of its name gives. Replacing a file rewrites its group, and a look-up
+of a few files reads only theirs. The run log is an append-only table.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.schema import FACT_COLUMNS, FACT_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
 from ledgerspark.sources.layout import together
 
-PARTITION = "source_file"
-
-# Fact columns in stored order: the partition column comes last.
-FACT_STORED_COLUMNS = tuple(c for c in FACT_COLUMNS if c != PARTITION) + (PARTITION,)
+PARTITION = "file_group"
+FILE_GROUPS = 64
 
 
 @dataclass(frozen=True)
@@ -40,20 +39,24 @@ def _quote(text: str) -> str:
 STAMPED = ("loaded_at", "run_timestamp")
 
 
-def _ddl(schema: T.StructType, skip: tuple[str, ...] = ()) -> str:
+def file_group() -> Column:
+    """The partition of the fact that holds the rows of ``source_file``."""
+    return F.pmod(F.xxhash64("source_file"), F.lit(FILE_GROUPS)).cast("int").alias(PARTITION)
+
+
+def _ddl(schema: T.StructType) -> str:
     def column(f: T.StructField) -> str:
         default = " DEFAULT current_timestamp()" if f.name in STAMPED else ""
         return f"`{f.name}` {f.dataType.simpleString()}{default}"
 
-    return ", ".join(column(f) for f in schema.fields if f.name not in skip)
+    return ", ".join(column(f) for f in schema.fields)
 
 
 def create_tables(spark: SparkSession, fact_table: str, log_table: str, location: str) -> Warehouse:
     """Creates the fact and log tables under ``location`` unless they exist, and registers existing partitions."""
     root = location.rstrip("/")
-    fact_cols = _ddl(FACT_SCHEMA, skip=(PARTITION,))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {fact_table} ({fact_cols}, `{PARTITION}` string) "
+        f"CREATE TABLE IF NOT EXISTS {fact_table} ({_ddl(FACT_SCHEMA)}, `{PARTITION}` int) "
         f"USING parquet PARTITIONED BY ({PARTITION}) LOCATION {_quote(root + '/fact')}"
     )
     try:
@@ -75,9 +78,15 @@ def list_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(listed, "name string, database string, is_temporary boolean")
 
 
+def stored_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The fact with its partition column, as it is now: other sessions, as those of streams, write to it too."""
+    spark.catalog.refreshTable(wh.fact_table)
+    return spark.table(wh.fact_table)
+
+
 def read_fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The fact in its 27-column order."""
-    return spark.table(wh.fact_table).select(*FACT_COLUMNS)
+    return stored_fact(spark, wh).select(*FACT_COLUMNS)
 
 
 def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -85,7 +94,7 @@ def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def _for_write(rows: DataFrame) -> DataFrame:
-    return together(rows.select(*FACT_STORED_COLUMNS), PARTITION)
+    return together(rows.select(*FACT_COLUMNS, file_group()), PARTITION)
 
 
 def append_fact(rows: DataFrame, wh: Warehouse) -> None:
@@ -111,22 +120,39 @@ def _dynamic_overwrite(spark: SparkSession):
             spark.conf.set(key, before)
 
 
-def replace_fact_files(rows: DataFrame, wh: Warehouse) -> None:
-    """Replaces the partitions of the files present in ``rows``; other files are untouched."""
-    with _dynamic_overwrite(rows.sparkSession):
-        _for_write(rows).write.insertInto(wh.fact_table, overwrite=True)
+def _groups_of(files: DataFrame) -> list[int]:
+    return [row[0] for row in files.select(file_group()).distinct().collect()]
+
 
+def _rows_beside(wh: Warehouse, files: DataFrame, groups: list[int]) -> DataFrame:
+    """The fact rows of other files in the given groups."""
+    grouped = stored_fact(files.sparkSession, wh).where(F.col(PARTITION).isin(groups))
+    return grouped.join(files.select("source_file"), "source_file", "left_anti").select(*FACT_COLUMNS)
 
-def empty_fact_file(spark: SparkSession, wh: Warehouse, source_file: str) -> None:
-    """Removes every fact row of one file by overwriting its partition with no rows."""
-    data_schema = T.StructType([f for f in FACT_SCHEMA.fields if f.name != PARTITION])
+
+def replace_fact_files(rows: DataFrame, files: DataFrame, wh: Warehouse) -> None:
+    """Puts ``rows`` in the place of the fact rows of ``files``; other files keep theirs.
+
+    Groups that would be left without any row stay as they are: :func:`remove_fact_files` empties them.
+    """
+    beside = _rows_beside(wh, files, _groups_of(files))
+    with _dynamic_overwrite(rows.sparkSession):
+        _for_write(beside.unionByName(rows.select(*FACT_COLUMNS))).write.insertInto(wh.fact_table, overwrite=True)
+
+
+def remove_fact_files(files: DataFrame, wh: Warehouse) -> None:
+    """Removes every fact row of ``files``."""
+    spark, groups = files.sparkSession, _groups_of(files)
+    if not groups:
+        return
+    beside = _rows_beside(wh, files, groups)
+    emptied = set(groups).difference(_groups_of(beside))
+    with _dynamic_overwrite(spark):
+        _for_write(beside).write.insertInto(wh.fact_table, overwrite=True)
     view = "_ledgerspark_no_fact_rows"
-    spark.createDataFrame([], data_schema).createOrReplaceTempView(view)
-    cols = ", ".join(f"`{c}`" for c in FACT_STORED_COLUMNS[:-1])
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {wh.fact_table} PARTITION ({PARTITION} = {_quote(source_file)}) "
-        f"SELECT {cols} FROM {view}"
-    )
+    spark.createDataFrame([], FACT_SCHEMA).createOrReplaceTempView(view)
+    for group in emptied:
+        spark.sql(f"INSERT OVERWRITE TABLE {wh.fact_table} PARTITION ({PARTITION} = {group}) SELECT {', '.join(FACT_COLUMNS)} FROM {view}")
 
 
 def append_log(rows: DataFrame, wh: Warehouse) -> None:

@@ -175,3 +175,18 @@ def test_tables_are_listed_and_stamp_their_load_time(spark, wh):
     )
     row = wh_tables.read_log(spark, wh).filter("log_id = 99").first()
     assert row.run_timestamp is not None
+
+
+def test_many_small_files_share_data_files_and_are_replaced_alone(spark, wh, inputs, tmp_path):
+    _, drops = inputs
+    names = [f"s{i}.csv" for i in range(150)]
+    files = spark.createDataFrame([(n, HEADER) for n in names], "source_file string, header string").coalesce(1)
+    rows = spark.createDataFrame([_raw_row(n, f"T-{n}") for n in names], drops.schema).coalesce(2)
+    ingest.ingest_monthly_drops(spark, wh, files, rows)
+    assert _fact_counts(spark, wh) == dict.fromkeys(names, 1)
+    assert len(spark.table(wh.fact_table).inputFiles()) <= wh_tables.FILE_GROUPS
+
+    # One file now has two rows, another none, and each shares its data file with others.
+    new = [_raw_row("s1.csv", "T-new"), _raw_row("s1.csv", "T-more"), _raw_row("s2.csv", "T-s2.csv", price="0")]
+    ingest.reload_drops_forced(spark, wh, files.where("source_file IN ('s1.csv', 's2.csv')"), spark.createDataFrame(new, drops.schema))
+    assert _fact_counts(spark, wh) == {n: 1 + (n == "s1.csv") for n in names if n != "s2.csv"}
