@@ -22,6 +22,10 @@ from ledgerspark.sources.layout import together
 PARTITION = "file_group"
 FILE_GROUPS = 64
 
+# Shares that fact rows are dealt into. Up to 200, Spark writes each share as the rows come; with more,
+# a task first sorts all its rows in memory and spills them if they don't fit.
+SHARES = 200
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -94,7 +98,7 @@ def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def _for_write(rows: DataFrame) -> DataFrame:
-    return together(rows.select(*FACT_COLUMNS, file_group()), PARTITION)
+    return together(rows.select(*FACT_COLUMNS, file_group()), PARTITION, SHARES)
 
 
 def append_fact(rows: DataFrame, wh: Warehouse) -> None:

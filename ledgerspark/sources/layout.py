@@ -9,6 +9,6 @@ from pyspark.sql import DataFrame
 SHARES = 2048
 
 
-def together(rows: DataFrame, column: str) -> DataFrame:
+def together(rows: DataFrame, column: str, shares: int = SHARES) -> DataFrame:
     """``rows`` with those of one folder in one task, so that each folder gets one file; only a very large one gets several."""
-    return rows.hint("rebalance", SHARES, column)
+    return rows.hint("rebalance", shares, column)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +191,9 @@ def test_many_small_files_share_data_files_and_are_replaced_alone(spark, wh, inp
     new = [_raw_row("s1.csv", "T-new"), _raw_row("s1.csv", "T-more"), _raw_row("s2.csv", "T-s2.csv", price="0")]
     ingest.reload_drops_forced(spark, wh, files.where("source_file IN ('s1.csv', 's2.csv')"), spark.createDataFrame(new, drops.schema))
     assert _fact_counts(spark, wh) == {n: 1 + (n == "s1.csv") for n in names if n != "s2.csv"}
+
+
+def test_fact_rows_are_dealt_out_without_sorting_them_in_memory(spark, wh):
+    plan = wh_tables._for_write(wh_tables.read_fact(spark, wh))._jdf.queryExecution().executedPlan().toString()
+    shares = [int(n) for n in re.findall(r"hashpartitioning\(file_group#\d+, (\d+)\)", plan)]
+    assert shares and max(shares) <= 200  # the default of spark.shuffle.sort.bypassMergeThreshold
