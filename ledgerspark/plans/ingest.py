@@ -165,12 +165,14 @@ def load_files(
 
     stamp = F.lit(loaded_at).cast("timestamp")
     # Rows of this load only: the run's partitions, and within them the row
-    # groups whose load-time statistics match.
+    # groups whose load-time statistics match. They are counted before stale
+    # files are removed, which replaces data files that hold them.
     written = (
         run_files(spark, wh, passing)
         .filter(F.col("loaded_at") == stamp)
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("rows_clean"))
+        .checkpoint(eager=True)
     )
     raw_counts = (
         drops.select("source_file").join(passing, "source_file", "left_semi").groupBy("source_file").count()
